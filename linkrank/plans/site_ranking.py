@@ -341,18 +341,21 @@ def exact_quantiles(values: DataFrame, col: str, qs: list[float]) -> DataFrame:
         return spark.createDataFrame([], schema)
     wanted = [(q, max(1, math.ceil(q * n - 1e-9))) for q in qs]
     positioned = ordinal_within(vals, [], ["v"], name="pos", start=1)
-    targets = spark.createDataFrame(wanted, "q double, pos bigint")
-    picked = positioned.join(F.broadcast(targets), "pos").select("q", "v")
-    total = vals.agg(F.sum("v").alias("total"))
-    above = picked.join(F.broadcast(total)).select("q", "v", "total")
-    shares = above.alias("a").join(
-        vals.alias("x"), F.col("x.v") > F.col("a.v"), "left"
-    ).groupBy("q", F.col("a.v").alias("value"), "total").agg(F.sum(F.col("x.v")).alias("s"))
-    return shares.select(
-        "q",
-        F.col("value").alias(col),
-        (F.coalesce(F.col("s"), F.lit(0.0)) / F.col("total")).alias("top_share"),
-    )
+    # At most len(qs) positions are wanted; they are a literal filter.
+    picked = {
+        r["pos"]: r["v"]
+        for r in positioned.where(F.col("pos").isin(sorted({p for _, p in wanted}))).collect()
+    }
+    values = [picked[p] for _, p in wanted]
+    sums = vals.agg(
+        F.sum("v").alias("total"),
+        *[F.sum(F.when(F.col("v") > F.lit(v), F.col("v"))).alias(f"s{i}") for i, v in enumerate(values)],
+    ).first()
+    rows = [
+        (q, v, (sums[f"s{i}"] or 0.0) / sums["total"] if sums["total"] else None)
+        for i, ((q, _), v) in enumerate(zip(wanted, values))
+    ]
+    return spark.createDataFrame(rows, f"q double, {col} double, top_share double")
 
 
 def approx_rank_quantiles(spark: SparkSession, root: str, accuracy: int = 20000) -> DataFrame:

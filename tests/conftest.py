@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -43,7 +44,15 @@ def duck_rows(folder: str, sql: str) -> list[tuple]:
     return rows
 
 
+def _plain(v):
+    """UTC-aware timestamps as naive UTC, as Spark returns them in a UTC session."""
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def close(a, b, rel: float = 1e-9, abs_tol: float = 1e-12) -> bool:
+    a, b = _plain(a), _plain(b)
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is None and b is None
@@ -58,7 +67,7 @@ def assert_same_rows(got: list[tuple], want: list[tuple], key: int | tuple = 0,
     keys = key if isinstance(key, tuple) else (key,)
 
     def sort_key(r):
-        return tuple((r[k] is None, r[k]) for k in keys) + tuple(repr(x) for x in r)
+        return tuple((r[k] is None, _plain(r[k])) for k in keys) + tuple(repr(_plain(x)) for x in r)
 
     got = sorted((tuple(r) for r in got), key=sort_key)
     want = sorted((tuple(r) for r in want), key=sort_key)
