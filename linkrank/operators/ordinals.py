@@ -8,19 +8,13 @@ together with a tiny per-partition count table.
 
 from __future__ import annotations
 
-from functools import reduce
-
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.session import shuffle_partitions
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    conds = [left[c].eqNullSafe(right[c]) for c in cols]
-    return reduce(lambda a, b: a & b, conds)
-
-
 def ordinal_within(
     df: DataFrame,
     group_cols: list[str],
@@ -28,15 +22,25 @@ def ordinal_within(
     name: str = "ordinal",
     start: int = 0,
     partitions: int | None = None,
+    block: Column | None = None,
 ) -> DataFrame:
     """Add ``name``: the row's position within its group in ``order_cols`` order.
 
     Positions count from ``start``.  ``order_cols`` should make the order total
-    within a group (ties get distinct, arbitrary positions).  Works in two
-    passes over one range-partitioned exchange: per (partition, group) row
-    counts and first positions, then a join that adds the rows of the same
-    group held by earlier partitions.
+    within a group (ties get distinct, arbitrary positions).
+
+    With ``block`` -- a column that never decreases along the order, such as
+    ``line_no div 65536`` -- rows are numbered by a window over each (group,
+    block) and shifted by the row counts of the group's earlier blocks, taken
+    from a small count table.  Every step is deterministic, and no task holds
+    more than one block, however large a group is.
+
+    Without it, rows are range-partitioned on (group, order), persisted so
+    that both uses read one layout, numbered by position inside each
+    partition, and shifted by the counts of earlier partitions.
     """
+    if block is not None:
+        return _ordinal_by_block(df, group_cols, order_cols, name, start, block)
     p = partitions or shuffle_partitions(df.sparkSession)
     keys = [*group_cols, *order_cols]
     laid = (
@@ -44,15 +48,12 @@ def ordinal_within(
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     stats = laid.groupBy("_part", *group_cols).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
-    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = stats.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    offsets = offsets.select(
+    offsets = _offsets(stats, group_cols, "_part").select(
         F.col("_part").alias("_o_part"),
         *[F.col(c).alias(f"_o_{c}") for c in group_cols],
         "_first",
@@ -67,6 +68,34 @@ def ordinal_within(
     return out.drop("_part", "_pos", "_first", "_before", "_o_part", *[f"_o_{c}" for c in group_cols])
 
 
+def _offsets(stats: DataFrame, group_cols: list[str], piece: str) -> DataFrame:
+    """Rows of the same group in earlier pieces: a running sum over a small count table."""
+    earlier = Window.partitionBy(*group_cols).orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
+    return stats.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+
+
+def _ordinal_by_block(df, group_cols, order_cols, name, start, block):
+    blocked = df.withColumn("_block", block)
+    within = Window.partitionBy(*group_cols, "_block").orderBy(*order_cols)
+    numbered = blocked.withColumn("_in", F.row_number().over(within) - 1)
+    stats = blocked.groupBy(*group_cols, "_block").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = _offsets(stats, group_cols, "_block").select(
+        *[F.col(c).alias(f"_o_{c}") for c in group_cols], F.col("_block").alias("_o_block"), "_before"
+    )
+    cond = numbered["_block"] == offsets["_o_block"]
+    for c in group_cols:
+        cond = cond & numbered[c].eqNullSafe(offsets[f"_o_{c}"])
+    out = numbered.join(offsets, cond).withColumn(
+        name, (F.col("_before") + F.col("_in") + F.lit(start)).cast("bigint")
+    )
+    return out.drop("_block", "_in", "_before", "_o_block", *[f"_o_{c}" for c in group_cols])
+
+
+def line_block(col: str = "line_no", size: int = 65536) -> Column:
+    """Blocks of ``size`` consecutive line numbers, for ``ordinal_within``."""
+    return F.floor(F.col(col) / F.lit(size)).cast("bigint")
+
+
 def lower_median_by(df: DataFrame, group_cols: list[str], value: str, name: str) -> DataFrame:
     """Lower median of an integral ``value`` per group: the value at position ceil(n / 2).
 

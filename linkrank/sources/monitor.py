@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.ordinals import ordinal_within
+from linkrank.operators.ordinals import line_block, ordinal_within
 
 # Monitor header names and the typed sample columns they fill, in layout order.
 FIELDS = [
@@ -104,23 +104,31 @@ def _typed(token: Column, kind: str) -> tuple[Column, Column]:
     return value, token.isNull() | value.isNotNull()
 
 
-def parse_monitor_lines(lines: DataFrame, separator: str) -> MonitorParse:
-    """Parse monitor line rows whose fields are separated by ``separator`` (a regex).
+def stripped_lines(lines: DataFrame) -> DataFrame:
+    return lines.select("file_name", "line_no", "line", strip_text(F.col("line")).alias("text"))
 
-    ``\\s+`` reads the raw aligned text, ``,`` the converted CSV.
-    """
-    stripped = lines.select(
-        "file_name", "line_no", "line", strip_text(F.col("line")).alias("text")
-    )
-    headers = stripped.where(F.col("line_no") == 1).select(
+
+def header_rows(stripped: DataFrame, separator: str) -> DataFrame:
+    """``(file_name, header)``: line 1 of each file split into field names."""
+    return stripped.where(F.col("line_no") == 1).select(
         "file_name", F.split(F.col("text"), separator, -1).alias("header")
     )
-    body = stripped.where(
+
+
+def candidate_rows(stripped: DataFrame) -> DataFrame:
+    """Later lines that are neither empty nor ``#`` comments: the candidate samples."""
+    return stripped.where(
         (F.col("line_no") > 1) & (F.col("text") != "") & ~F.col("text").startswith("#")
     )
-    # One header per file; Spark plans a broadcast when the header table is small
-    # and a shuffled join otherwise, with adaptive skew splitting for huge files.
-    joined = body.join(headers, "file_name", "left").select(
+
+
+def check_candidates(body: DataFrame, separator: str) -> DataFrame:
+    """Typed values and the first rejection reason (null when kept) of candidate lines.
+
+    ``body`` holds ``file_name, line_no, line, text, header``; a missing header
+    is null and rejects the line for its width.
+    """
+    joined = body.select(
         "*",
         *log_labels(F.col("file_name")),
         F.transform(F.split(F.col("text"), separator, -1), lambda t: F.trim(t)).alias("fields"),
@@ -140,16 +148,29 @@ def parse_monitor_lines(lines: DataFrame, separator: str) -> MonitorParse:
         .when(F.col("header").isNull() | (F.size("fields") != F.size("header")), F.lit("width"))
         .when(~all_parsed, F.lit("bad_value"))
     )
-    checked = joined.select(
+    return joined.select(
         "file_name", "line_no", "line", "run", "role", "node", reason.alias("reason"), *values
     )
-    kept = ordinal_within(
-        checked.where(F.col("reason").isNull()).drop("reason"),
-        ["file_name"],
-        ["line_no"],
-        name="sample_idx",
-    )
-    samples = kept.select(*LABEL_COLUMNS, *SAMPLE_COLUMNS)
+
+
+def number_samples(kept: DataFrame) -> DataFrame:
+    """Add ``sample_idx``: the position of each kept sample in its file's line order, from 0."""
+    numbered = ordinal_within(kept, ["file_name"], ["line_no"], name="sample_idx", block=line_block())
+    return numbered.select(*LABEL_COLUMNS, *SAMPLE_COLUMNS)
+
+
+def parse_monitor_lines(lines: DataFrame, separator: str) -> MonitorParse:
+    """Parse monitor line rows whose fields are separated by ``separator`` (a regex).
+
+    ``\\s+`` reads the raw aligned text, ``,`` the converted CSV.
+    """
+    stripped = stripped_lines(lines)
+    headers = header_rows(stripped, separator)
+    # One header per file; Spark plans a broadcast when the header table is small
+    # and a shuffled join otherwise, with adaptive skew splitting for huge files.
+    body = candidate_rows(stripped).join(headers, "file_name", "left")
+    checked = check_candidates(body, separator)
+    samples = number_samples(checked.where(F.col("reason").isNull()).drop("reason"))
     quarantine = checked.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "reason"
     )

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.ordinals import ordinal_within
+from linkrank.operators.ordinals import line_block, ordinal_within
 from linkrank.sources.monitor import base_name, strip_text
 
 CLOCK = "yyyy-MM-dd HH:mm:ss"
@@ -49,7 +49,7 @@ def parse_timing_lines(lines: DataFrame) -> TimingParse:
     valid = checked.where(F.col("reason").isNull())
     first = valid.groupBy("file_name", "text").agg(F.min("line_no").alias("line_no"))
     kept = valid.join(first, ["file_name", "text", "line_no"], "left_semi")
-    numbered = ordinal_within(kept, ["file_name"], ["line_no"], name="round_no", start=1)
+    numbered = ordinal_within(kept, ["file_name"], ["line_no"], name="round_no", start=1, block=line_block())
     rounds = numbered.select(
         "file_name",
         F.col("round_no").cast("int"),
