@@ -145,16 +145,7 @@ def inflow(graph: RankGraph, ranks: DataFrame) -> DataFrame:
         return local.groupBy("dst").agg(
             F.sum("share").alias("inflow"), F.sum("mult").alias("links_in")
         )
-    hub_ranks = ranks.where(F.col("id").isin(graph.hub_ids)).select(
-        F.col("id").alias("hub"), "rank"
-    )
-    hub = graph.hub_edges.join(
-        F.broadcast(hub_ranks), graph.hub_edges.src == hub_ranks.hub
-    ).select(
-        "dst",
-        (F.col("rank") / F.col("out_degree") * F.col("mult")).alias("share"),
-        F.col("mult"),
-    )
+    hub = hub_shares(graph, ranks)
     return (
         local.unionByName(hub)
         .groupBy("dst")
@@ -162,6 +153,34 @@ def inflow(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     )
 
 
+MAX_LITERAL_HUBS = 512
+
+
+def hub_shares(graph: RankGraph, ranks: DataFrame) -> DataFrame:
+    """``(dst, share, mult)`` sent along hub edges by hubs that hold a rank.
+
+    Hubs are fewer than ``hub_factor * partitions``.  Up to
+    ``MAX_LITERAL_HUBS`` of them, their ranks are fetched once per round and
+    applied as a literal map, so the round itself needs no broadcast stage;
+    beyond that they are joined as a broadcast table of that proven size.
+    """
+    hub_ranks = ranks.where(F.col("id").isin(graph.hub_ids)).select(F.col("id").alias("hub"), "rank")
+    edges = graph.hub_edges
+    if graph.hub_count <= MAX_LITERAL_HUBS:
+        pairs = hub_ranks.collect()
+        if not pairs:
+            rank = F.lit(None).cast("double")
+        else:
+            lookup = F.create_map(*[F.lit(v) for r in pairs for v in (r["hub"], float(r["rank"]))])
+            rank = F.try_element_at(lookup, F.col("src"))
+        with_rank = edges.withColumn("rank", rank).where(F.col("rank").isNotNull())
+    else:
+        with_rank = edges.join(F.broadcast(hub_ranks), edges.src == hub_ranks.hub)
+    return with_rank.select(
+        "dst", (F.col("rank") / F.col("out_degree") * F.col("mult")).alias("share"), F.col("mult")
+    )
+
+
 def rank_step(graph: RankGraph, ranks: DataFrame, mode: str, n: float, damping: float) -> DataFrame:
     """One damped round.  Returns ``(id, rank)`` partitioned by id."""
     base = (1.0 - damping) / n

@@ -367,3 +367,44 @@ def approx_rank_quantiles(spark: SparkSession, root: str, accuracy: int = 20000)
     return got.select(
         F.posexplode(F.col("vals")).alias("i", "rank")
     ).select(F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"), "rank")
+
+
+def incremental_rank_refresh(
+    spark: SparkSession,
+    root: str,
+    batches: int = 4,
+    tolerance: float = 1e-10,
+    max_rounds: int = ROUNDS,
+) -> DataFrame:
+    """Retaining ranks refreshed after each arrival batch of links, warm-started each time.
+
+    Links are cut into ``batches`` arrival batches at quantiles of
+    ``ingested_at``.  After each batch arrives, ranking restarts from the
+    previous refresh's ranks (the first from 1 / N) over all links that have
+    arrived so far, and runs until a round changes ranks by less than
+    ``tolerance`` in total, or ``max_rounds`` rounds.  Returns the ranks after
+    the last batch, which covers every link, with the rounds each refresh used.
+    """
+    pages, site_links = site_tables(spark, root)
+    links = G.resolved_links(site_links).withColumn("_arrived", F.unix_micros("ingested_at"))
+    ids = _page_ids(pages)
+    n = float(pages.count())
+    qs = [i / batches for i in range(1, batches)]
+    cuts = links.agg(F.percentile_approx("_arrived", qs, 10000).alias("c")).first()["c"] or []
+    state = ids.withColumn("rank", F.lit(1.0 / n))
+    used: list[int] = []
+    for cut in [*sorted(set(cuts)), None]:
+        arrived = links if cut is None else links.where(F.col("_arrived") <= F.lit(cut))
+        graph = R.build_rank_graph(G.link_edges(arrived), ids)
+        count = {"rounds": 0}
+
+        def stop(r: int, prev: DataFrame, cur: DataFrame, count=count) -> bool:
+            count["rounds"] = r
+            return (R.change_between(prev, cur).agg(F.sum("delta")).first()[0] or 0.0) < tolerance
+
+        nxt = R.run_rounds(graph, state, R.RETAIN, max_rounds, n, DAMPING, stop=stop)
+        graph.release()
+        used.append(count["rounds"])
+        state = nxt
+    rounds = F.array(*[F.lit(u) for u in used]).cast("array<int>")
+    return state.select(F.col("id").alias("page_id"), "rank", rounds.alias("rounds_per_refresh"))
