@@ -93,8 +93,8 @@ RESOURCE_CHART_SERIES_SQL = f"WITH {SAMPLES_CTE} SELECT * FROM series"
 LOG_SUMMARY_SQL = f"""WITH {SAMPLES_CTE}
 SELECT file_name, run, role, node, count(*) AS samples,
        CAST((arg_max(second_of_day, sample_idx) - arg_min(second_of_day, sample_idx) + 86400) % 86400 AS INTEGER) AS span_s,
-       avg(cpu_pct), max(cpu_pct), avg(mem_pct), max(mem_pct),
-       avg(kb_rd_s), max(kb_rd_s), avg(kb_wr_s), max(kb_wr_s)
+       avg(cpu_pct) AS mean_cpu, max(cpu_pct) AS peak_cpu, avg(mem_pct) AS mean_mem, max(mem_pct) AS peak_mem,
+       avg(kb_rd_s) AS mean_rd, max(kb_rd_s) AS peak_rd, avg(kb_wr_s) AS mean_wr, max(kb_wr_s) AS peak_wr
 FROM samples GROUP BY ALL"""
 
 _PREV = """paired AS (
@@ -109,12 +109,12 @@ OUT_OF_ORDER_SAMPLES_SQL = f"""WITH {SAMPLES_CTE}, {_PREV}
 SELECT file_name, sample_idx, second_of_day, CAST(86400 - d AS INTEGER) AS back_s FROM paired WHERE d >= 43200"""
 
 CLUSTER_LOAD_PER_SECOND_SQL = f"""WITH {SAMPLES_CTE}
-SELECT run, sample_idx, count(*) AS workers, sum(cpu_pct), sum(mem_pct), sum(kb_rd_s), sum(kb_wr_s)
+SELECT run, sample_idx, count(*) AS workers, sum(cpu_pct) AS cpu_sum, sum(mem_pct) AS mem_sum, sum(kb_rd_s) AS rd_sum, sum(kb_wr_s) AS wr_sum
 FROM samples WHERE role = 'worker' GROUP BY ALL"""
 
 RSS_GROWTH_TREND_SQL = f"""WITH {SAMPLES_CTE}
-SELECT file_name, count(*) AS samples, arg_min(rss, sample_idx), arg_max(rss, sample_idx),
-       regr_slope(CAST(rss AS DOUBLE), CAST(sample_idx AS DOUBLE))
+SELECT file_name, count(*) AS samples, arg_min(rss, sample_idx) AS rss_first, arg_max(rss, sample_idx) AS rss_last,
+       regr_slope(CAST(rss AS DOUBLE), CAST(sample_idx AS DOUBLE)) AS slope_kb
 FROM samples WHERE rss IS NOT NULL GROUP BY file_name"""
 
 _SETTING = """run_setting AS (
@@ -124,7 +124,7 @@ _SETTING = """run_setting AS (
 
 RUN_RESOURCE_COMPARISON_SQL = f"""WITH {SAMPLES_CTE}, {_SETTING.format(src="series")}
 SELECT rs.setting, st.framework, st.executor_memory_mb, role, node, metric,
-       count(DISTINCT s.run) AS runs, count(value) AS samples, avg(value), max(value)
+       count(DISTINCT s.run) AS runs, count(value) AS samples, avg(value) AS mean_value, max(value) AS peak_value
 FROM series s LEFT JOIN run_setting rs USING (run) LEFT JOIN run_settings st ON st.setting = rs.setting
 GROUP BY ALL"""
 
