@@ -10,6 +10,7 @@ one very long log is spread over many tasks.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,10 +50,13 @@ def all_samples(spark: SparkSession, root: str) -> DataFrame:
 def monitor_text_to_csv(spark: SparkSession, root: str) -> DataFrame:
     """Raw monitor text to typed samples, written as CSV per run, role and node, bad lines aside."""
     parsed = text_parse(spark, root)
+    # Both outputs and the result read one materialised parse instead of three.
+    samples = parsed.samples.persist(StorageLevel.MEMORY_AND_DISK)
+    quarantine = parsed.quarantine.persist(StorageLevel.MEMORY_AND_DISK)
     out = work_dir(spark, "monitor-csv")
-    M.write_samples_csv(parsed.samples, f"{out}/samples")
-    parsed.quarantine.write.parquet(f"{out}/quarantine")
-    return parsed.samples
+    M.write_samples_csv(samples, f"{out}/samples")
+    quarantine.write.parquet(f"{out}/quarantine")
+    return samples
 
 
 def monitor_csv_load(spark: SparkSession, root: str) -> DataFrame:
