@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from linkrank.llm.text import written
 
 COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "in", "is", "that", "it", "for", "on", "with", "as", "was", "by", "at"],
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf", "ist", "im", "nicht"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui", "dans"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un", "por", "con", "no"],
+    "en": ["the", "of", "and", "to", "in", "is"],
+    "de": ["der", "die", "und", "in", "den", "von"],
+    "fr": ["de", "la", "le", "et", "les", "des"],
+    "es": ["de", "la", "que", "el", "en", "y"],
 }
 """Very common words of each language, in order of frequency."""
 
@@ -73,6 +73,7 @@ def quality_rules(docs: DataFrame, most_char_distance: float = 0.22, most_word_d
         F.element_at(lists, F.coalesce("lang", F.lit(""))).alias("list"),
     )
     stats = stats.select("*", F.array_join("words", "").alias("joined"))
+    times = lambda i: F.size("words") - F.size(F.array_remove("words", F.get("list", F.lit(i))))
     stats = stats.select(
         "doc_id", "lang", "words",
         F.size("words").cast("long").alias("n_words"),
@@ -81,7 +82,7 @@ def quality_rules(docs: DataFrame, most_char_distance: float = 0.22, most_word_d
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.array(*[without("joined", p) for p in CLASSES.values()], F.octet_length("joined") - F.length("joined")).cast("array<bigint>").alias("classes"),
         F.octet_length("joined").cast("long").alias("bytes"),
-        F.when(F.col("list").isNotNull(), F.array(*[F.size("words") - F.size(F.array_remove("words", F.get("list", F.lit(i)))) for i in range(bins - 1)]).cast("array<bigint>")).alias("common"),
+        F.when(F.col("list").isNotNull(), F.array(*[times(i) for i in range(bins - 1)]).cast("array<bigint>")).alias("common"),
     )
     stats = _repeated_words(stats)
     shares = lambda counts, total: F.transform(F.concat(counts, F.array(total - F.aggregate(counts, F.lit(0).cast("long"), lambda a, x: a + x))), lambda x: x / total)

@@ -29,17 +29,51 @@ GIVEN_NAMES = {
 
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
 
-ENTITIES = {
-    "email": r"[A-Za-z0-9À-ɏ][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+_ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+NUMBERS = {
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
-    "card": r"(?<![\d.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\d])",
-    "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
-    "person": r"\b(?:" + "|".join(n for names in GIVEN_NAMES.values() for n in names) + r") (?:[A-Z][a-z]{2,}|[А-Я][а-я]{2,})\b",
+    "card": r"(?<![\d.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)",
+    "address": rf"(?<![\d.]){_ADDRESS}(?!\.?\d)",
 }
-_ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in ENTITIES.items()))
+_NUMBER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in NUMBERS.items()))
+# The next two only find places where the slower patterns are worth trying.
+_NUMERIC = re.compile(r"[+(\d][\d ().+-]{5,}\d")
+_CAPITALS = re.compile(r"[A-ZА-Я][a-zа-я]+ [A-ZА-Я][a-zа-я]{2,}\b")
+_MAILBOX, _DOMAIN = re.compile(r"[^\W_][\w.+-]*\Z"), re.compile(r"@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
+_GIVEN = {n for names in GIVEN_NAMES.values() for n in names}
 _RADIX = {c: (k, i) for k, letters in enumerate(ALPHABETS) for i, c in enumerate(letters)}
 
 
+def find_entities(text: str) -> list[tuple[int, int, str]]:
+    """Spans of a text's entities as (start, end, kind), in order and without overlaps."""
+    spans, at = [], text.find("@")
+    while at >= 0:
+        name, domain = _MAILBOX.search(text, max(0, at - 64), at), _DOMAIN.match(text, at)
+        if name and domain:
+            spans.append((name.start(), domain.end(), "email"))
+        at = text.find("@", at + 1)
+    for run in _NUMERIC.finditer(text):
+        spans += [(m.start(), m.end(), m.lastgroup) for m in _NUMBER.finditer(text, run.start(), run.end())]
+    spans += [(m.start(), m.end(), "person") for m in _CAPITALS.finditer(text) if m[0].split(" ")[0] in _GIVEN]
+    apart: list[tuple[int, int, str]] = []
+    for span in sorted(spans):
+        if not apart or span[0] >= apart[-1][1]:
+            apart.append(span)
+    return apart
+
+
+def _rewritten(text: str, key: bytes) -> tuple[str, int]:
+    parts, done, spans = [], 0, find_entities(text)
+    for start, end, kind in spans:
+        parts += [text[done:start], surrogate(kind, text[start:end], key)]
+        done = end
+    return "".join([*parts, text[done:]]), len(spans)
+
+
+def _canonical(kind: str, entity: str) -> str:
+    return re.sub(r"\D", "", entity) if kind == "card" else entity.lower() if kind == "email" else entity
+
+
 def _permuted(digits: list[int], bases: list[int], tweak: str, key: bytes) -> list[int]:
     """A keyed permutation of all numbers with these mixed bases: each half in turn is shifted by a hash of the other."""
     if len(digits) == 1:
@@ -122,7 +156,7 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            found = {(m.lastgroup, re.sub(r"\D", "", m[0]) if m.lastgroup == "card" else m[0].lower() if m.lastgroup == "email" else m[0]) for t in batch.column("text").to_pylist() if t for m in _ANY.finditer(t)}
+            found = {(k, _canonical(k, t[a:b])) for t in batch.column("text").to_pylist() if t for a, b, k in find_entities(t)}
             yield pa.RecordBatch.from_arrays([pa.array([f"{k} {e}" for k, e in found], pa.string()), pa.array([f"{k} {surrogate(k, e, key)}" for k, e in found], pa.string())], ["entity", "surrogate"])
 
     clashes = docs.select("text").mapInArrow(pairs, "entity string, surrogate string").groupBy("surrogate").agg(F.min("entity").alias("a"), F.max("entity").alias("b")).where("a <> b")
@@ -133,7 +167,7 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            done = [(None, 0) if t is None else _ANY.subn(lambda m: surrogate(m.lastgroup, m[0], key), t) for t in batch.column("text").to_pylist()]
+            done = [(None, 0) if t is None else _rewritten(t, key) for t in batch.column("text").to_pylist()]
             columns = batch.columns
             columns[at] = pa.array([t for t, _ in done], pa.string())
             yield pa.RecordBatch.from_arrays([*columns, pa.array([n for _, n in done], pa.int64())], [*batch.schema.names, "replaced"])
