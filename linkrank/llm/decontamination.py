@@ -31,6 +31,8 @@ NEAR = 0.4
 """Least cosine of a candidate, as a share of what the item reaches against itself in the latent space."""
 BLOCK_ITEMS = 256
 """Benchmark items searched for in one pass over the corpus; a larger benchmark takes several."""
+CODE_BYTES = 2 << 20
+"""Most bytes of word codes that one vectorised step holds: each informative word has ``RANK`` numbers there."""
 
 _PAIRS = "doc_id bigint, item_id bigint, word_at bigint, cosine double, matched double, answer_matched double"
 
@@ -76,7 +78,7 @@ def _passages(codes: np.ndarray, starts: np.ndarray, terms: np.ndarray) -> Passa
 
 
 def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    for batch in batches:
+    for batch in blocks(batches, "codes", CODE_BYTES):
         raw = batch.column("codes")
         sizes = pc.binary_length(raw).to_numpy(zero_copy_only=False) // 4
         yield batch.column("doc_id"), np.frombuffer(b"".join(raw.to_pylist()), "<i4"), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

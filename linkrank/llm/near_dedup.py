@@ -10,8 +10,9 @@ then confirmed on their full shingle sets.
 Large groups never expand into all their pairs.  Equal sets are one node from the start.  First, each
 node is compared with one member of every bucket it is in, drawn anew for each bucket, and confirmed
 links are merged into groups.  Then only pairs in a bucket that are still in different groups are
-compared, each bucket's largest group against the rest.  No pair of a bucket is left out by this,
-except those that are connected already.
+compared, each bucket's largest group against the rest.  This leaves out only pairs that are connected
+already, and pairs that can't be similar: shingles that no other node in question has can't be shared,
+and without them too few are left.
 """
 
 from __future__ import annotations
@@ -99,12 +100,24 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
             )
 
 
+def _sets_of(nodes: DataFrame, texts: DataFrame, prints: DataFrame, words: int) -> DataFrame:
+    """The shingle sets of some nodes, from one document each."""
+    ids = written(prints.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "compared")
+    chosen = texts.join(copied_if_small(ids), "doc_id", "left_semi").select("text")
+    return chosen.mapInArrow(lambda it: _sets(it, words), "node bigint, shingles array<bigint>")
+
+
+def _shareable(sets: DataFrame) -> DataFrame:
+    """Each node's number of shingles, and of those that another of the nodes has too."""
+    alone = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    alone = alone.where("node = last").groupBy("node").agg(F.count("*").alias("alone"))
+    sizes = sets.select("node", F.size("shingles").cast("long").alias("size")).distinct()
+    return sizes.join(alone, "node", "left").select("node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shareable"))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, prints: DataFrame, words: int, similarity: int) -> DataFrame:
     """Those pairs of nodes whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ids = written(prints.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "compared")
-    chosen = texts.join(copied_if_small(ids), "doc_id", "left_semi").select("text")
-    sets = chosen.mapInArrow(lambda it: _sets(it, words), "node bigint, shingles array<bigint>")
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), texts, prints, words)
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     sized = pairs.join(left, "a").join(right, "b").select("a", "b", F.size(F.array_intersect("x", "y")).cast("long").alias("shared"), (F.size("x") + F.size("y")).cast("long").alias("sizes"))
@@ -143,11 +156,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
     grouped = written(members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped_members")
     sizes = grouped.groupBy("key", "component").count()
     largest = sizes.groupBy("key").agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("groups")).where("groups > 1").select("key", F.col("top.component").alias("largest"))
-    open_members = grouped.join(largest, "key")
+    open_members = written(grouped.join(largest, "key"), "open_members")
+    open_members = open_members.join(_shareable(_sets_of(open_members.select("node").distinct(), texts, linkable, shingle_words)), "node")
+    enough = (100 + similarity) * F.least("m.shareable", "h.shareable") >= similarity * (F.col("m.size") + F.col("h.size"))
     rest = open_members.where("component <> largest")
     later = (
         rest.alias("m").join(open_members.alias("h"), "key")
-        .where((F.col("m.component") != F.col("h.component")) & near("m", "h"))
+        .where((F.col("m.component") != F.col("h.component")) & near("m", "h") & enough)
         .select(*ordered).distinct().join(first, ["a", "b"], "left_anti")
     )
     links = links.union(_confirmed(written(later, "later_pairs"), texts, linkable, shingle_words, similarity))

@@ -42,8 +42,8 @@ class Words:
         return np.fromiter(map(xxhash.xxh64_intdigest, self.vocabulary.to_pylist()), np.uint64, len(self.vocabulary))
 
 
-def blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows of at most ``BLOCK_BYTES`` of text, so memory does not follow row count."""
+def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows of at most ``most_bytes`` in a column, so memory does not follow row count."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -52,7 +52,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
 
