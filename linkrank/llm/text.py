@@ -63,12 +63,15 @@ def split_words(texts: pa.Array) -> Words:
     encoded = lists.flatten().dictionary_encode()
     codes = encoded.indices.to_numpy(zero_copy_only=False)
     lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
-    blank = pc.index(encoded.dictionary, "").as_py()  # stands where white space opens or ends a text
+    vocabulary = encoded.dictionary
+    blank = pc.index(vocabulary, "").as_py()  # stands where white space opens or ends a text
     if blank >= 0:
         real = codes != blank
         owner = np.repeat(np.arange(len(lengths)), lengths)[real]
         codes, lengths = codes[real], np.bincount(owner, minlength=len(lengths))
-    return Words(codes, encoded.dictionary, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
+        codes = codes - (codes > blank)
+        vocabulary = pa.concat_arrays([vocabulary[:blank], vocabulary[blank + 1 :]])
+    return Words(codes, vocabulary, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

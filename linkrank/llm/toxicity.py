@@ -65,7 +65,7 @@ def ngrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, marked), np.int64, len(marked))
     owner = np.repeat(np.arange(len(marked), dtype=np.int32), sizes)
     left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data))
-    found, value = [], np.zeros(len(data), np.uint64)
+    found, value = [(owner[:0], np.empty(0, np.int64))], np.zeros(len(data), np.uint64)
     for n in range(1, LONGEST + 1):
         if len(data) < n:
             break
