@@ -41,7 +41,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.session import checkpoint_root, shuffle_partitions
+from linkrank.session import checkpoint_root, shuffle_partitions, work_dir
 
 PRUNE = "prune"
 RETAIN = "retain"
@@ -76,7 +76,7 @@ def build_rank_graph(
     pages: DataFrame | None = None,
     partitions: int | None = None,
     hub_factor: int = 4,
-    min_hub_degree: int = 1024,
+    min_hub_degree: int = 65536,
 ) -> RankGraph:
     """Prepare links ``(src, dst)`` (one row per link occurrence) for ranking.
 
@@ -85,7 +85,7 @@ def build_rank_graph(
     """
     spark = links.sparkSession
     p = partitions or shuffle_partitions(spark)
-    pairs = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+    pairs = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).persist(StorageLevel.MEMORY_AND_DISK)
     degree = pairs.groupBy("src").agg(F.sum("mult").alias("out_degree"))
     degree = degree.persist(StorageLevel.MEMORY_AND_DISK)
     total = degree.agg(F.sum("out_degree")).first()[0] or 0
@@ -116,6 +116,7 @@ def build_rank_graph(
         cached.append(page_ids)
     for df in cached:
         df.count()
+    pairs.unpersist()
     # A bounded list (fewer than hub_factor * p ids), kept as a query parameter.
     hub_list = [r[0] for r in hubs.collect()]
     return RankGraph(
@@ -181,9 +182,14 @@ def hub_shares(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     )
 
 
+def uniform_rank(n: float) -> float:
+    """Each page's equal share of rank; 0 when there are no pages."""
+    return 1.0 / n if n else 0.0
+
+
 def rank_step(graph: RankGraph, ranks: DataFrame, mode: str, n: float, damping: float) -> DataFrame:
     """One damped round.  Returns ``(id, rank)`` partitioned by id."""
-    base = (1.0 - damping) / n
+    base = (1.0 - damping) * uniform_rank(n)
     sums = inflow(graph, ranks)
     if mode == PRUNE:
         return sums.select(
@@ -246,13 +252,20 @@ def run_rounds(
         return _run_rounds(graph, start, mode, iterations, n, damping, observe, checkpoint_every, stop)
 
 
+def saved(ranks: DataFrame) -> DataFrame:
+    """Cut the lineage with a written table; unlike a checkpoint, plans over it still find their cached results."""
+    path = work_dir(ranks.sparkSession, "ranks")
+    ranks.write.parquet(path)
+    return ranks.sparkSession.read.schema(ranks.schema).parquet(path)
+
+
 def _run_rounds(graph, start, mode, iterations, n, damping, observe, checkpoint_every, stop):
     state = partition_ranks(start, graph.partitions).persist(StorageLevel.MEMORY_AND_DISK)
     state.count()
     for r in range(1, iterations + 1):
         nxt = rank_step(graph, state, mode, n, damping)
         if checkpoint_every and r % checkpoint_every == 0 and r < iterations:
-            nxt = nxt.checkpoint(eager=True).repartition(graph.partitions, "id")
+            nxt = saved(nxt).repartition(graph.partitions, "id")
         nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
         nxt.count()
         if observe is not None:
@@ -296,7 +309,7 @@ def rank_pages(
         n = float(pages.count())
     graph = build_rank_graph(links, pages if mode == RETAIN else None, partitions)
     if start is None:
-        start = pages.select("id", F.lit(1.0 / n).alias("rank"))
+        start = pages.select("id", F.lit(uniform_rank(n)).alias("rank"))
     out = run_rounds(graph, start, mode, iterations, n, damping)
     graph.release()
     return out

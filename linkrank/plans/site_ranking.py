@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ def rank_tables(
     )
     start = page_rows.select(
         F.col("page_id").alias("id"),
-        F.coalesce(F.col("start_rank").cast("double"), F.lit(1.0 / n)).alias("rank"),
+        F.coalesce(F.col("start_rank").cast("double"), F.lit(R.uniform_rank(n))).alias("rank"),
     )
     out = R.rank_pages(links, start.select("id"), mode, iterations, damping, n=n, start=start)
     return out.select(F.col("id").alias("page_id"), "rank")
@@ -89,7 +90,7 @@ def table_rank_from_prior(spark: SparkSession, root: str) -> DataFrame:
     n = pages.count()
     start = pages.select(
         F.col("page_id").alias("id"),
-        F.coalesce(F.col("start_rank"), F.lit(1.0 / n)).alias("rank"),
+        F.coalesce(F.col("start_rank"), F.lit(R.uniform_rank(n))).alias("rank"),
     )
     return site_graph_ranks(pages, links, R.RETAIN, start=start)
 
@@ -160,7 +161,7 @@ def one_round_inflow(spark: SparkSession, root: str) -> DataFrame:
     pages, links = site_tables(spark, root)
     n = pages.count()
     graph = R.build_rank_graph(G.link_edges(G.resolved_links(links)))
-    start = R.partition_ranks(_page_ids(pages).withColumn("rank", F.lit(1.0 / n)), graph.partitions)
+    start = R.partition_ranks(_page_ids(pages).withColumn("rank", F.lit(R.uniform_rank(n))), graph.partitions)
     sums = R.inflow(graph, start)
     return sums.select(F.col("dst").alias("page_id"), "inflow", F.col("links_in").cast("bigint"))
 
@@ -189,7 +190,7 @@ def prune_losses(spark: SparkSession, root: str) -> DataFrame:
         lost.unpersist()
         tracker["lost"] = nxt.select("id", "lost_round", "present_now")
 
-    start = ids.withColumn("rank", F.lit(1.0 / n))
+    start = ids.withColumn("rank", F.lit(R.uniform_rank(n)))
     R.run_rounds(graph, start, R.PRUNE, ROUNDS, n, DAMPING, observe=observe)
     retain = R.run_rounds(graph, start, R.RETAIN, ROUNDS, n, DAMPING)
     missing = tracker["lost"].where(~F.col("present_now"))
@@ -246,7 +247,7 @@ def rank_mass_by_round(spark: SparkSession, root: str) -> DataFrame:
         )
         rows.append((r, got["total"], got["dangling"], got["leaked"]))
 
-    start = ids.withColumn("rank", F.lit(1.0 / n))
+    start = ids.withColumn("rank", F.lit(R.uniform_rank(n)))
     first = R.partition_ranks(start, graph.partitions)
     mass(0, first)
     R.run_rounds(graph, start, R.RETAIN, ROUNDS, n, DAMPING, observe=lambda r, _p, c: mass(r, c))
@@ -285,7 +286,7 @@ def rank_change_by_round(spark: SparkSession, root: str) -> DataFrame:
             )
             rows.append((mode, r, got["l1"] or 0.0, got["mx"] or 0.0, int(got["ranked"] or 0)))
 
-        start = ids.withColumn("rank", F.lit(1.0 / n))
+        start = ids.withColumn("rank", F.lit(R.uniform_rank(n)))
         R.run_rounds(graph, start, mode, ROUNDS, n, DAMPING, observe=observe).unpersist()
     graph.release()
     schema = T.StructType(
@@ -316,7 +317,7 @@ def ranks_until_stable(
         l1 = R.change_between(prev, cur).agg(F.sum("delta")).first()[0] or 0.0
         return l1 < tolerance
 
-    start = ids.withColumn("rank", F.lit(1.0 / n))
+    start = ids.withColumn("rank", F.lit(R.uniform_rank(n)))
     out = R.run_rounds(graph, start, R.RETAIN, max_rounds, n, DAMPING, stop=stop, checkpoint_every=10)
     graph.release()
     return out.select(
@@ -334,7 +335,7 @@ def rank_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def exact_quantiles(values: DataFrame, col: str, qs: list[float]) -> DataFrame:
     """Exact quantiles ``(q, <col>, top_share)`` by position in a distributed sort."""
     spark = values.sparkSession
-    vals = values.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
+    vals = R.saved(values.select(F.col(col).alias("v")).where(F.col("v").isNotNull()))
     n = vals.count()
     if n == 0:
         schema = f"q double, {col} double, top_share double"
@@ -372,9 +373,9 @@ def approx_rank_quantiles(spark: SparkSession, root: str, accuracy: int = 20000)
 def incremental_rank_refresh(
     spark: SparkSession,
     root: str,
-    batches: int = 4,
+    batches: int = 3,
     tolerance: float = 1e-10,
-    max_rounds: int = ROUNDS,
+    max_rounds: int = 1000,
 ) -> DataFrame:
     """Retaining ranks refreshed after each arrival batch of links, warm-started each time.
 
@@ -382,7 +383,8 @@ def incremental_rank_refresh(
     ``ingested_at``.  After each batch arrives, ranking restarts from the
     previous refresh's ranks (the first from 1 / N) over all links that have
     arrived so far, and runs until a round changes ranks by less than
-    ``tolerance`` in total, or ``max_rounds`` rounds.  Returns the ranks after
+    ``tolerance`` in total.  An error is raised if that takes over ``max_rounds``
+    rounds.  Returns the ranks after
     the last batch, which covers every link, with the rounds each refresh used.
     """
     pages, site_links = site_tables(spark, root)
@@ -391,20 +393,45 @@ def incremental_rank_refresh(
     n = float(pages.count())
     qs = [i / batches for i in range(1, batches)]
     cuts = links.agg(F.percentile_approx("_arrived", qs, 10000).alias("c")).first()["c"] or []
-    state = ids.withColumn("rank", F.lit(1.0 / n))
+    state = ids.withColumn("rank", F.lit(R.uniform_rank(n)))
     used: list[int] = []
     for cut in [*sorted(set(cuts)), None]:
         arrived = links if cut is None else links.where(F.col("_arrived") <= F.lit(cut))
         graph = R.build_rank_graph(G.link_edges(arrived), ids)
-        count = {"rounds": 0}
+        count = {"rounds": 0, "stable": False}
 
         def stop(r: int, prev: DataFrame, cur: DataFrame, count=count) -> bool:
             count["rounds"] = r
-            return (R.change_between(prev, cur).agg(F.sum("delta")).first()[0] or 0.0) < tolerance
+            count["stable"] = (R.change_between(prev, cur).agg(F.sum("delta")).first()[0] or 0.0) < tolerance
+            return count["stable"]
 
         nxt = R.run_rounds(graph, state, R.RETAIN, max_rounds, n, DAMPING, stop=stop)
         graph.release()
+        if not count["stable"]:
+            raise RuntimeError(f"ranks still change after {max_rounds} rounds")
         used.append(count["rounds"])
         state = nxt
     rounds = F.array(*[F.lit(u) for u in used]).cast("array<int>")
     return state.select(F.col("id").alias("page_id"), "rank", rounds.alias("rounds_per_refresh"))
+
+
+def host_rank_share_by_round(spark: SparkSession, root: str) -> DataFrame:
+    """Each host's share of all rank at the start (round 0) and after every retaining round."""
+    pages, links = site_tables(spark, root)
+    ids = _page_ids(pages)
+    n = float(pages.count())
+    hosts = pages.select(F.col("page_id").alias("id"), "host").persist()
+    parts: list[DataFrame] = []
+
+    def record(r: int, ranks: DataFrame) -> None:
+        sums = R.saved(hosts.join(ranks, "id").groupBy("host").agg(F.sum("rank").alias("part")))
+        total = sums.agg(F.sum("part")).first()[0]
+        parts.append(sums.select("host", F.lit(r).alias("round"), (F.col("part") / F.lit(total)).alias("share")))
+
+    start = ids.withColumn("rank", F.lit(R.uniform_rank(n)))
+    record(0, start)
+    graph = R.build_rank_graph(G.link_edges(G.resolved_links(links)), ids)
+    R.run_rounds(graph, start, R.RETAIN, ROUNDS, n, DAMPING, observe=lambda r, _, ranks: record(r, ranks)).unpersist()
+    graph.release()
+    hosts.unpersist()
+    return reduce(DataFrame.union, parts)

@@ -230,11 +230,13 @@ def master_worker_comparison(spark: SparkSession, root: str) -> DataFrame:
 def metric_spikes(spark: SparkSession, root: str, sigmas: float = 3.0) -> DataFrame:
     series = M.metric_series(all_samples(spark, root))
     stats = series.groupBy("file_name", "metric").agg(
-        F.avg("value").alias("mean"), F.stddev_pop("value").alias("sd")
+        F.avg("value").alias("mean"), F.stddev_pop("value").alias("sd"),
+        (F.min("value") < F.max("value")).alias("varies"),
     )
     joined = join_lookup(series, stats, ["file_name", "metric"], "inner")
     return joined.where(
-        (F.col("value") > F.col("mean") + F.lit(sigmas) * F.col("sd")) & (F.col("value") > 0)
+        (F.col("value") > F.col("mean") + F.lit(sigmas) * F.col("sd")) & F.col("varies")
+        & (F.col("value") > 0)
     ).select("file_name", "metric", "sample_idx", "value", "mean", "sd")
 
 
@@ -325,7 +327,7 @@ def run_timing_comparison(spark: SparkSession, root: str, baseline: str | None =
     base_mean = _scalar(per_run.where(F.col("run") == F.lit(baseline)), "mean_ms")
     return per_run.select(
         "run", "setting", "rounds", "total_ms", "mean_ms",
-        (F.lit(base_mean).cast("double") / F.col("mean_ms")).alias("speedup"),
+        F.try_divide(F.lit(base_mean).cast("double"), "mean_ms").alias("speedup"),
     )
 
 
@@ -338,7 +340,7 @@ def timing_by_setting(spark: SparkSession, root: str, reference: str = "hadoop_5
         F.max("elapsed_ms").alias("p_max_ms"),
     ).persist()
     ref_mean = _scalar(per_setting.where(F.col("setting") == F.lit(reference)), "mean_ms")
-    return per_setting.withColumn("speedup", F.lit(ref_mean).cast("double") / F.col("mean_ms"))
+    return per_setting.withColumn("speedup", F.try_divide(F.lit(ref_mean).cast("double"), "mean_ms"))
 
 
 def straggler_rounds(spark: SparkSession, root: str, factor: float = 2.0) -> DataFrame:
@@ -347,7 +349,7 @@ def straggler_rounds(spark: SparkSession, root: str, factor: float = 2.0) -> Dat
     joined = join_lookup(rounds, medians, ["file_name"], "inner")
     return joined.where(F.col("elapsed_ms") > F.lit(factor) * F.col("median_ms")).select(
         "file_name", "round_no", "run", "elapsed_ms", "median_ms",
-        (F.col("elapsed_ms") / F.col("median_ms")).alias("ratio"),
+        F.try_divide("elapsed_ms", "median_ms").alias("ratio"),
     )
 
 

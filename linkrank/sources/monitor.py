@@ -47,7 +47,7 @@ LABEL_COLUMNS = ["file_name", "line_no", "run", "role", "node", "sample_idx"]
 METRICS = ["cpu_pct", "mem_pct", "kb_rd_s", "kb_wr_s"]
 
 LOG_NAME = r"^(.+?)(_master)?_(\d+)_log(-\d+)?\.(txt|csv)$"
-TIME_OF_DAY = r"^(\d{1,2})时(\d{1,2})分(\d{1,2})秒$"
+TIME_OF_DAY = r"^(\d{2})时(\d{2})分(\d{2})秒\z"
 INTEGER = r"^[+-]?\d+$"
 DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -148,9 +148,9 @@ def check_candidates(body: DataFrame, separator: str) -> DataFrame:
         .when(F.col("header").isNull() | (F.size("fields") != F.size("header")), F.lit("width"))
         .when(~all_parsed, F.lit("bad_value"))
     )
-    return joined.select(
-        "file_name", "line_no", "line", "run", "role", "node", reason.alias("reason"), *values
-    )
+    # Generated columns keep later filters on the reason above this step, so a line is parsed once.
+    checked = F.struct("file_name", "line_no", "line", "run", "role", "node", reason.alias("reason"), *values)
+    return joined.select(F.inline(F.array(checked)))
 
 
 def number_samples(kept: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from linkrank.operators.ordinals import line_block, ordinal_within
 from linkrank.sources.monitor import base_name, strip_text
 
-CLOCK = "yyyy-MM-dd HH:mm:ss"
 CLOCK_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
@@ -26,7 +25,7 @@ class TimingParse:
 
 
 def _clock(token: F.Column) -> F.Column:
-    return F.when(token.rlike(CLOCK_TEXT), F.try_to_timestamp(token, F.lit(CLOCK)).cast("timestamp_ntz"))
+    return F.when(token.rlike(CLOCK_TEXT), token.try_cast("timestamp_ntz"))
 
 
 def parse_timing_lines(lines: DataFrame) -> TimingParse:
