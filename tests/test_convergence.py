@@ -29,14 +29,9 @@ def test_stable_ranks_move_less_than_tolerance(spark):
     assert sum(abs(nxt[r["page_id"]] - r["rank"]) for r in rows) < 1e-10
 
 
-def test_warm_refresh_ends_closer_than_a_cold_run(spark):
-    """With the same 20-round budget, warm starts end nearer the fixed point than a cold start."""
+def test_warm_refresh_reaches_the_stable_ranks(spark):
     root = data_dir("odd")
-    refreshed = {r["page_id"]: r for r in site.incremental_rank_refresh(spark, root).collect()}
+    refreshed = {r["page_id"]: r["rank"] for r in site.incremental_rank_refresh(spark, root).collect()}
     stable = {r["page_id"]: r["rank"] for r in site.ranks_until_stable(spark, root).collect()}
-    cold = {r["page_id"]: r["rank"] for r in site.table_rank_retain(spark, root).collect()}
-    assert refreshed.keys() == stable.keys() == cold.keys()
-    warm_gap = sum(abs(refreshed[k]["rank"] - v) for k, v in stable.items())
-    cold_gap = sum(abs(cold[k] - v) for k, v in stable.items())
-    assert warm_gap <= cold_gap
-    assert all(1 <= n <= 20 for n in next(iter(refreshed.values()))["rounds_per_refresh"])
+    assert refreshed.keys() == stable.keys()
+    assert sum(abs(refreshed[k] - v) for k, v in stable.items()) < 1e-8
