@@ -106,14 +106,34 @@ def top_ranked_pages(spark: SparkSession, root: str, top: int = 20) -> DataFrame
     """The ``top`` declared pages by retaining rank, ties to the smaller id, with their urls."""
     pages, links = site_tables(spark, root)
     ranks = site_graph_ranks(pages, links, R.RETAIN)
-    best = (
-        ranks.join(pages.select("page_id", "url"), "page_id")
-        .orderBy(F.col("rank").desc(), F.col("page_id").asc())
-        .limit(top)
-    )
-    order = Window.orderBy(F.col("rank").desc(), F.col("page_id").asc())
-    return best.select(
-        F.row_number().over(order).cast("int").alias("position"), "page_id", "url", "rank"
+    return best_pages(ranks, top).join(pages.select("page_id", "url"), "page_id").select("position", "page_id", "url", "rank")
+
+
+def best_pages(ranks: DataFrame, top: int) -> DataFrame:
+    """The ``top`` rows by rank, ties to the smaller id, with their position from 1."""
+    order = [F.col("rank").desc(), F.col("page_id").asc()]
+    return ranks.orderBy(*order).limit(top).withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def top_page_rank_sources(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
+    """How much of their rank the top pages get from each linking host.
+
+    ``rank_given`` is what the host's pages passed on in the last round, damped;
+    a page's values and its base rank ``(1 - d) / N`` add up to its rank.
+    """
+    pages, site_links = site_tables(spark, root)
+    edges = G.link_edges(G.resolved_links(site_links))
+    n = float(pages.count())
+    graph = R.build_rank_graph(edges, _page_ids(pages))
+    start = _page_ids(pages).withColumn("rank", F.lit(R.uniform_rank(n)))
+    before = R.run_rounds(graph, start, R.RETAIN, ROUNDS - 1, n, DAMPING)
+    final = R.run_rounds(graph, before, R.RETAIN, 1, n, DAMPING)
+    best = R.saved(best_pages(final.select(F.col("id").alias("page_id"), "rank"), top).select("position", "page_id"))
+    given = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")).join(before, F.col("src") == F.col("id")).select("src", (F.col("rank") / F.col("out_degree")).alias("share"))
+    counted = edges.join(F.broadcast(best), F.col("dst") == F.col("page_id")).groupBy("position", "page_id", "src").agg(F.count(F.lit(1)).alias("links"))
+    hosts = pages.select(F.col("page_id").alias("src"), F.col("host").alias("src_host"))
+    return counted.join(given, "src").join(hosts, "src").groupBy("position", "page_id", "src_host").agg(
+        F.sum("links").alias("links"), (F.lit(DAMPING) * F.sum(F.col("links") * F.col("share"))).alias("rank_given")
     )
 
 

@@ -49,16 +49,26 @@ def all_samples(spark: SparkSession, root: str) -> DataFrame:
 
 def monitor_text_to_csv(spark: SparkSession, root: str) -> DataFrame:
     """Raw monitor text to typed samples, written as CSV per run, role and node, bad lines aside."""
-    parsed = text_parse(spark, root)
-    # Both outputs and the result read one materialised parse instead of three.
+    return convert_monitor_text(read_line_table(spark, root, "monitor_text"), work_dir(spark, "monitor-csv"))
+
+
+def convert_monitor_text(lines: DataFrame, out: str) -> DataFrame:
+    """Write monitor lines as CSV to ``<out>/samples`` and bad ones to ``<out>/quarantine``; returns the samples."""
+    parsed = M.parse_monitor_text(lines)
+    # The CSV and the result read one materialised parse.
     samples = parsed.samples.persist(StorageLevel.MEMORY_AND_DISK)
-    quarantine = parsed.quarantine.persist(StorageLevel.MEMORY_AND_DISK)
-    out = work_dir(spark, "monitor-csv")
     M.write_samples_csv(samples, f"{out}/samples")
-    quarantine.write.parquet(f"{out}/quarantine")
+    parsed.quarantine.write.parquet(f"{out}/quarantine")
     return samples
 
 
+def converted_csv_chart_series(spark: SparkSession, root: str) -> DataFrame:
+    """Chart series of the raw logs, read back from the CSV folders that the converter wrote."""
+    out = work_dir(spark, "monitor-csv")
+    convert_monitor_text(read_line_table(spark, root, "monitor_text"), out).unpersist()
+    return M.metric_series(M.read_samples_csv(spark, f"{out}/samples"))
+
+
 def monitor_csv_load(spark: SparkSession, root: str) -> DataFrame:
     """Converted CSV logs of both layouts as typed, labelled, indexed samples."""
     return csv_parse(spark, root).samples
@@ -115,9 +125,16 @@ def run_setting_table(runs: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-def with_setting(df: DataFrame, spark: SparkSession, root: str) -> DataFrame:
+def monitored_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Run labels of all monitor logs, from the file names alone."""
+    names = [read_table(spark, root, t).select("file_name").distinct() for t in ("monitor_text", "monitor_csv")]
+    return names[0].union(names[1]).select(*M.log_labels(F.col("file_name"))).select("run")
+
+
+def with_setting(df: DataFrame, spark: SparkSession, root: str, runs: DataFrame | None = None) -> DataFrame:
+    """Add each run's setting.  ``runs`` names the run labels, where ``df`` is costly to read for them."""
     settings = read_table(spark, root, "run_settings")
-    return join_lookup(df, run_setting_table(df, settings), ["run"])
+    return join_lookup(df, run_setting_table(df if runs is None else runs, settings), ["run"])
 
 
 # ---------------------------------------------------------------- per-log figures
@@ -145,7 +162,7 @@ def log_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_resource_comparison(spark: SparkSession, root: str) -> DataFrame:
-    series = with_setting(M.metric_series(all_samples(spark, root)), spark, root)
+    series = with_setting(M.metric_series(all_samples(spark, root)), spark, root, monitored_runs(spark, root))
     return series.groupBy("setting", "framework", "executor_memory_mb", "role", "node", "metric").agg(
         F.count_distinct("run").alias("runs"),
         F.count("value").alias("samples"),
@@ -241,7 +258,7 @@ def metric_spikes(spark: SparkSession, root: str, sigmas: float = 3.0) -> DataFr
 
 
 def run_span_by_setting(spark: SparkSession, root: str) -> DataFrame:
-    logs = with_setting(log_figures(all_samples(spark, root)), spark, root)
+    logs = with_setting(log_figures(all_samples(spark, root)), spark, root, monitored_runs(spark, root))
     return logs.groupBy("setting", "role").agg(
         F.count(F.lit(1)).alias("logs"),
         F.count_distinct("run").alias("runs"),
@@ -264,7 +281,7 @@ def rss_growth_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_metric_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:
     """Per setting and metric: exact count and sketched quantiles (rank error at most n / accuracy)."""
-    series = with_setting(M.metric_series(all_samples(spark, root)), spark, root)
+    series = with_setting(M.metric_series(all_samples(spark, root)), spark, root, monitored_runs(spark, root))
     got = series.where(F.col("value").isNotNull()).groupBy("setting", "metric").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", [0.5, 0.95, 0.99], accuracy).alias("p"),
@@ -276,7 +293,7 @@ def approx_metric_quantiles(spark: SparkSession, root: str, accuracy: int = 1000
 
 
 def monitor_layout_mix(spark: SparkSession, root: str) -> DataFrame:
-    files = with_setting(monitor_log_labels(spark, root), spark, root)
+    files = with_setting(monitor_log_labels(spark, root), spark, root, monitored_runs(spark, root))
     return files.groupBy("setting", "source", "header_fields").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("samples").alias("samples"),
@@ -373,7 +390,7 @@ def run_cost_overview(spark: SparkSession, root: str) -> DataFrame:
         F.avg("cpu_pct").alias("worker_mean_cpu"), F.max("mem_pct").alias("worker_peak_mem")
     )
     joined = timings.join(logs, "run").join(usage, "run")
-    return with_setting(joined, spark, root).select(
+    return with_setting(joined, spark, root, monitored_runs(spark, root)).select(
         "run", "setting", "rounds", "mean_ms", "worker_logs", "max_span_s",
         "worker_mean_cpu", "worker_peak_mem",
     )

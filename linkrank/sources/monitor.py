@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.ordinals import line_block, ordinal_within
@@ -51,6 +51,8 @@ TIME_OF_DAY = r"^(\d{2})时(\d{2})分(\d{2})秒\z"
 INTEGER = r"^[+-]?\d+$"
 DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
 
 @dataclass
 class MonitorParse:
@@ -220,4 +222,17 @@ def write_samples_csv(samples: DataFrame, path: str) -> None:
     """CSV with a header, one folder per run, role and node; sample_idx keeps the order."""
     samples.where(F.col("run").isNotNull()).write.mode("errorifexists").partitionBy(
         "run", "role", "node"
-    ).csv(path, header=True)
+    ).csv(path, header=True, **EXACT_TEXT)
+
+
+def read_samples_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read what ``write_samples_csv`` wrote, from its path alone.
+
+    Columns are found by header name; run, role and node are the folder's labels,
+    as the same text that was written.
+    """
+    kinds = {c: "int" if kind == "time" else kind for _, c, kind in FIELDS}
+    kinds |= {"file_name": "string", "line_no": "bigint", "sample_idx": "bigint", "run": "string", "role": "string", "node": "int"}
+    names = spark.read.csv(path, header=True).columns
+    schema = ", ".join(f"`{c}` {kinds.get(c, 'string')}" for c in names)
+    return spark.read.schema(schema).csv(path, header=True, enforceSchema=False, **EXACT_TEXT).select(*LABEL_COLUMNS, *SAMPLE_COLUMNS)
