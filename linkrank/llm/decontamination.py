@@ -35,6 +35,7 @@ CODE_BYTES = 2 << 20
 """Most bytes of word codes that one vectorised step holds: each informative word has ``RANK`` numbers there."""
 
 _PAIRS = "doc_id bigint, item_id bigint, word_at bigint, cosine double, matched double, answer_matched double"
+_ROWS = "term bigint, row array<double>"
 
 
 def common_words(a: list[int], b: list[int]) -> int:
@@ -85,7 +86,14 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.nda
 
 
 def _sum_rows(rows: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
-    return np.stack([np.bincount(at, rows[:, k], n) for k in range(rows.shape[1])], axis=1)
+    return np.stack([np.bincount(at, column, n) for column in np.ascontiguousarray(rows.T)], axis=1)
+
+
+def _rows(matrix: np.ndarray) -> pa.RecordBatch:
+    """The rows of a matrix that aren't all zero, as ``term, row``."""
+    at = np.flatnonzero(matrix.any(axis=1))
+    starts = (np.arange(len(at) + 1) * matrix.shape[1]).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(at), pa.ListArray.from_arrays(starts, matrix[at].ravel())], ["term", "row"])
 
 
 def _search(docs: DataFrame, ids: list[int], texts: list[str]) -> DataFrame:
@@ -148,14 +156,18 @@ def _search(docs: DataFrame, ids: list[int], texts: list[str]) -> DataFrame:
                 held = passage.copy()
                 held[np.flatnonzero(after) + 1] += passage[after]
                 total += _sum_rows(held[half], p.term, n)
-            at = np.flatnonzero(total.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(list(total[at]), pa.list_(pa.float64()))], ["term", "row"])
+            yield _rows(total)
+
+        def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(basis.shape)
+            for batch in batches:
+                np.add.at(total, batch.column("term").to_numpy(), batch.column("row").flatten().to_numpy().reshape(-1, basis.shape[1]))
+            yield _rows(total)
 
-        parts = coded.mapInArrow(summed, "term bigint, row array<double>").select("term", F.posexplode("row").alias("k", "value"))
         result = np.zeros(basis.shape)
-        sums = parts.groupBy("term", "k").agg(F.sum("value").alias("value")).groupBy("term").agg(F.sort_array(F.collect_list(F.struct("k", "value"))).alias("row"))
-        for r in sums.select("term", "row.value").collect():  # the benchmark block's vocabulary times the rank
-            result[r.term] = r.value
+        parts = coded.mapInArrow(summed, _ROWS).repartition("term").mapInArrow(added, _ROWS)
+        for r in parts.collect():  # the benchmark block's vocabulary times the rank
+            result[r.term] = r.row
         result *= weight[:, None]
         mine = tfidf.T @ (tfidf @ basis)
         return result + mine * max(1.0, np.linalg.norm(result) / max(np.linalg.norm(mine), 1e-12))
