@@ -22,12 +22,17 @@ from linkrank.llm.text import blocks
 GIVEN_NAMES = {
     "latin female": ["Alice", "Anna", "Carmen", "Charlotte", "Claire", "Elena", "Emma", "Greta", "Hannah", "Isabel", "Julia", "Laura", "Lucia", "Maria", "Marie", "Sarah", "Sofia", "Susan"],
     "latin male": ["Antonio", "Carlos", "Daniel", "David", "Felix", "Hans", "James", "Jean", "John", "Jorge", "Karl", "Louis", "Lukas", "Michael", "Paul", "Pierre", "Robert", "Thomas"],
+    "accented female": ["Chloé", "Inés", "Mónica", "Renée", "Sofía", "Zoé"],
+    "accented male": ["André", "François", "Jörg", "José", "Jürgen", "René"],
     "cyrillic female": ["Анна", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"],
     "cyrillic male": ["Алексей", "Андрей", "Борис", "Дмитрий", "Иван", "Михаил", "Николай", "Сергей"],
 }
 """Given names by script and gender."""
 
-ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
+ALPHABETS = [
+    "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
+    "áàâäãåāăąæéèêëēėęěíìîïīįóòôöõøōőœúùûüūůűųýÿ", "çćčďđğģķłļľñńņňŕřśşšșťțþźżž", "ёіїєў", "йґћђљњџ", "αεηιουωάέήίόύώ", "βγδζθκλμνξπρστφχψ",
+]
 
 _ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 NUMBERS = {
@@ -38,9 +43,13 @@ NUMBERS = {
 _NUMBER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in NUMBERS.items()))
 # The next two only find places where the slower patterns are worth trying.
 _NUMERIC = re.compile(r"[+(\d][\d ().+-]{5,}\d")
-_CAPITALS = re.compile(r"[A-ZА-Я][a-zа-я]+ [A-ZА-Я][a-zа-я]{2,}\b")
+_CAPITALIZED = re.compile(r"\b[A-ZА-Я][^\W\d_]+(?= [^\W\d_a-zа-я])")
 _MAILBOX, _DOMAIN = re.compile(r"[^\W_][\w.+-]*\Z"), re.compile(r"@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
 _GIVEN = {n for names in GIVEN_NAMES.values() for n in names}
+_UPPER = "".join(c for c in map(chr, range(0x2000)) if c.isupper())
+_LETTER = r"(?:[^\W\d_]|[\u0300-\u036f])"
+# One or more given names, then a surname of three letters or more, which may have parts as in O'Neill or Smith-Jones.
+_PERSON = re.compile(rf"(?:(?:{'|'.join(sorted(_GIVEN))}) )+[{_UPPER}](?:{_LETTER}{{2,}}|{_LETTER}*['’-][{_UPPER}]{_LETTER}+)(?:['’-][{_UPPER}]{_LETTER}+)*(?!\w)")
 _RADIX = {c: (k, i) for k, letters in enumerate(ALPHABETS) for i, c in enumerate(letters)}
 
 
@@ -54,7 +63,8 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         at = text.find("@", at + 1)
     for run in _NUMERIC.finditer(text):
         spans += [(m.start(), m.end(), m.lastgroup) for m in _NUMBER.finditer(text, run.start(), run.end())]
-    spans += [(m.start(), m.end(), "person") for m in _CAPITALS.finditer(text) if m[0].split(" ")[0] in _GIVEN]
+    persons = (_PERSON.match(text, m.start()) for m in _CAPITALIZED.finditer(text) if m[0] in _GIVEN)
+    spans += [(m.start(), m.end(), "person") for m in persons if m]
     apart: list[tuple[int, int, str]] = []
     for span in sorted(spans):
         if not apart or span[0] >= apart[-1][1]:
@@ -139,10 +149,12 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
         digits = iter(new)
         return re.sub(r"\d", lambda _: next(digits), entity)
     if kind == "person":
-        given, family = entity.split(" ")
-        group, names = next((g, n) for g, n in GIVEN_NAMES.items() if given in n)
-        place = _permuted([names.index(given)], [len(names)], group + family, key)[0]
-        return f"{names[place]} {_same_form(family, kind, key)}"
+        *given, family = entity.split(" ")
+        new = []
+        for name in given:
+            group, names = next((g, n) for g, n in GIVEN_NAMES.items() if name in n)
+            new.append(names[_permuted([names.index(name)], [len(names)], group + family, key)[0]])
+        return " ".join([*new, _same_form(family, kind, key)])
     return _same_form(entity, kind, key)
 
 
