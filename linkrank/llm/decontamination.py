@@ -5,7 +5,11 @@ frequencies counted over the whole corpus.  A randomised SVD, whose products wit
 Spark sums over all passages, gives a latent space.  Benchmark items count in it as much as the whole
 corpus, so that it tells them apart.  A passage near an item in that space is a candidate.  It is a leak
 if the item's words stand there in order: nearly all of them, or most of them and the item's answer,
-which is its last part.
+which is its last part.  Items that stand in a text word for word are found apart from that, whatever
+their words.
+
+A word's frequency counts each of its surroundings once.  Otherwise the words of an item that many
+documents hold would look like common ones.
 """
 
 from __future__ import annotations
@@ -19,13 +23,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.text import blocks, split_words, written
+from linkrank.llm.text import blocks, mixed, split_words, written
 
 STEP = 32
 COMMONEST = 0.01
 """Words in a larger share of all passages than this don't count as informative."""
+AROUND = 4
+"""Words before or after a word that make its surroundings."""
+REGISTERS = 1024
+"""Size of a word's sketch of distinct surroundings, which is right to about 3%."""
 INFORMATIVE = 3
-"""An item with fewer informative words can't be told from ordinary text and is never reported."""
+"""An item with fewer informative words can't be told from ordinary text when paraphrased; it is reported only word for word."""
+ANCHOR = 4
+"""Most words of an item that are looked up at every place of a text; where they stand, the whole item is compared."""
 RANK = 224
 NEAR = 0.4
 """Least cosine of a candidate, as a share of what the item reaches against itself in the latent space."""
@@ -50,6 +60,80 @@ def common_words(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
+def _runs(codes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` codes from each place on, as far as there are that many."""
+    n = max(len(codes) - length + 1, 0)
+    result = np.zeros(n, np.uint64)
+    for k in range(length):
+        result = mixed(result + codes[k : k + n].astype(np.uint64) + np.uint64(1))
+    return result
+
+
+def _surroundings(codes: np.ndarray, starts: np.ndarray, sketch: np.ndarray) -> None:
+    """Enter what stands before and after each word in its two HyperLogLog sketches (side, word, register)."""
+    # Texts are held apart by as many unknown words as surroundings have.
+    owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    at = np.arange(len(codes)) + (owner + 1) * AROUND
+    spread = np.zeros(len(codes) + len(starts) * AROUND, codes.dtype)
+    spread[at] = codes
+    runs = _runs(spread, AROUND)
+    known = codes > 0
+    word, at = codes[known].astype(np.int64) - 1, at[known]
+    for side, around in enumerate((runs[at - AROUND], runs[at + 1])):
+        register = (around % np.uint64(REGISTERS)).astype(np.int64)
+        rest = (around // np.uint64(REGISTERS)).astype(np.float64)  # of 54 bits
+        rank = np.minimum(55 - np.frexp(rest)[1], 55).astype(np.uint8)
+        # The highest rank of each register, by one sort.
+        key = np.unique((word * REGISTERS + register) * 64 + rank)
+        last = np.append(key[1:] // 64 != key[:-1] // 64, True) if len(key) else np.zeros(0, bool)
+        place, rank = key[last] // 64, (key[last] % 64).astype(np.uint8)
+        flat = sketch[side].reshape(-1)
+        flat[place] = np.maximum(flat[place], rank)
+
+
+def _distinct(sketch: np.ndarray) -> np.ndarray:
+    """The number of different values that each sketch (last dimension) has met."""
+    estimate = 0.7213 / (1 + 1.079 / REGISTERS) * REGISTERS**2 / np.exp2(-sketch.astype(float)).sum(axis=-1)
+    empty = (sketch == 0).sum(axis=-1)
+    return np.where((estimate <= 2.5 * REGISTERS) & (empty > 0), REGISTERS * np.log(REGISTERS / np.maximum(empty, 1)), estimate)
+
+
+class Anchors:
+    """Finds items that stand in coded texts word for word."""
+
+    def __init__(self, items: list[list[int]], frequency: np.ndarray):
+        """Each item is looked up by its run of words that are rarest in all."""
+        self.items = [np.array(item) for item in items]
+        by_length: dict[int, list[tuple[int, int, int]]] = {}
+        for i, item in enumerate(self.items):
+            length = min(ANCHOR, len(item))
+            rarity = np.convolve(np.log(np.maximum(frequency[item], 1)), np.ones(length), "valid")
+            at = int(np.argmin(rarity))
+            by_length.setdefault(length, []).append((int(_runs(item[at : at + length], length)[0]), i, at))
+        self.tables = {length: sorted(rows) for length, rows in by_length.items()}
+
+    def find(self, codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text, item and first word of each occurrence."""
+        for length, rows in self.tables.items():
+            wanted = np.array([r[0] for r in rows], np.uint64)
+            runs = _runs(codes, length)
+            first = np.minimum(np.searchsorted(wanted, runs), len(wanted) - 1)
+            hits = np.flatnonzero(wanted[first] == runs)
+            for key, i, at in rows:
+                begin = hits[wanted[first[hits]] == np.uint64(key)] - at
+                text = np.searchsorted(starts, begin, side="right") - 1
+                item = self.items[i]
+                inside = (begin >= 0) & (text < len(starts) - 1)
+                begin, text = begin[inside], text[inside]
+                inside = begin + len(item) <= starts[text + 1]
+                begin, text = begin[inside], text[inside]
+                for k, word in enumerate(item):
+                    same = codes[begin + k] == word
+                    begin, text = begin[same], text[same]
+                for t, b in zip(text.tolist(), begin.tolist()):
+                    yield t, i, b - int(starts[t])
+
+
 @dataclass
 class Passages:
     """Informative words of a block of coded texts by half passage; half h and h + 1 make a passage."""
@@ -115,6 +199,7 @@ def _search(docs: DataFrame, ids: list[int], texts: list[str]) -> DataFrame:
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size + 1, np.int64)  # of passages with each word; at 0, of all passages
+        sketch = np.zeros((2, size, REGISTERS), np.uint8)
         every = np.arange(-1, size)
         for _, codes, starts in _coded(batches):
             p = _passages(codes, starts, every)
@@ -123,10 +208,26 @@ def _search(docs: DataFrame, ids: list[int], texts: list[str]) -> DataFrame:
             opens[p.first_half] = True
             both = np.concatenate([p.half, p.half[~opens[p.half]] - 1]) * size + np.concatenate([p.term, p.term[~opens[p.half]]])
             total[1:] += np.bincount(np.unique(both) % size, minlength=size)
+            _surroundings(codes, starts, sketch)
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["word", "passages"])
-
-    counted = {r.word: r.passages for r in coded.mapInArrow(frequencies, "word bigint, passages bigint").groupBy("word").agg(F.sum("passages").alias("passages")).collect()}
+        sketches = [sketch[:, w - 1].tobytes() if w else b"" for w in seen]
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen]), pa.array(sketches, pa.binary())], ["word", "passages", "sketch"])
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passages: dict[int, int] = {}
+        sketches: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for w, n, raw in zip(*(c.to_pylist() for c in batch.columns)):
+                passages[w] = passages.get(w, 0) + n
+                sketch = np.frombuffer(raw, np.uint8)
+                sketches[w] = np.maximum(sketches[w], sketch) if w in sketches else sketch
+        for w, n in passages.items():
+            if w:  # each place of a word is in two passages, but for those at a text's edge
+                n = min(n, round(2 * float(_distinct(sketches[w].reshape(2, REGISTERS)).min())))
+            yield pa.RecordBatch.from_arrays([pa.array([w]), pa.array([n])], ["word", "passages"])
+
+    parts = coded.mapInArrow(frequencies, "word bigint, passages bigint, sketch binary").repartition("word")
+    counted = {r.word: r.passages for r in parts.mapInArrow(merged, "word bigint, passages bigint").collect()}
     total = counted.get(0, 0) + len(items)
     own = np.bincount(np.concatenate([np.unique(i) for i in items]).astype(int), minlength=size + 1)
     frequency = np.array([counted.get(w, 0) for w in range(size + 1)]) + own
@@ -173,20 +274,20 @@ def _search(docs: DataFrame, ids: list[int], texts: list[str]) -> DataFrame:
         return result + mine * max(1.0, np.linalg.norm(result) / max(np.linalg.norm(mine), 1e-12))
 
     rank = min(RANK, n)
-    if rank == 0:
-        return spark.createDataFrame([], _PAIRS)
-    basis, _ = np.linalg.qr(product(np.random.default_rng(1).normal(size=(n, rank))))
-    inner = basis.T @ product(basis)
-    basis = basis @ np.linalg.eigh((inner + inner.T) / 2)[1]
+    basis = np.zeros((n, rank))
+    if rank:
+        basis, _ = np.linalg.qr(product(np.random.default_rng(1).normal(size=(n, rank))))
+        inner = basis.T @ product(basis)
+        basis = basis @ np.linalg.eigh((inner + inner.T) / 2)[1]
     latent = tfidf @ basis
     # So scaled, an item's product with its own unit vector is 1, however much of it the space holds.
     latent *= np.linalg.norm(tfidf, axis=1, keepdims=True) / np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-12)
     able = np.array([len({w for w in i if informative[w]}) >= INFORMATIVE for i in items])
     latent[~able] = 0
-    shared = spark.sparkContext.broadcast(((basis * weight[:, None]).astype(np.float32), latent.T.astype(np.float32), weight, terms, items))
+    shared = spark.sparkContext.broadcast(((basis * weight[:, None]).astype(np.float32), latent.T.astype(np.float32), weight, terms, items, Anchors(items, frequency)))
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        space, wanted, weight, terms, items = shared.value
+        space, wanted, weight, terms, items, anchors = shared.value
         for docs_, codes, starts in _coded(batches):
             p = _passages(codes, starts, terms)
             n_halves = len(p.closes)
@@ -194,7 +295,7 @@ def _search(docs: DataFrame, ids: list[int], texts: list[str]) -> DataFrame:
             found: dict[tuple[int, int], tuple] = {}
             order = np.argsort(p.half, kind="stable")
             half, term = p.half[order], p.term[order]
-            for part in np.array_split(dense, len(dense) // 4096 + 1):
+            for part in np.array_split(dense, len(dense) // 4096 + 1) if len(dense) else []:
                 # The words of each chosen passage, gathered from one or both of its halves.
                 begin = np.searchsorted(half, part)
                 end = np.searchsorted(half, np.where(p.closes[part], part, part + 1), side="right")
@@ -213,6 +314,9 @@ def _search(docs: DataFrame, ids: list[int], texts: list[str]) -> DataFrame:
                     share, answered = common_words(item, region) / len(item), common_words(answer, region) / len(answer)
                     if share >= 0.8 or share >= 0.6 and answered >= 0.8 and cosine[r, i] >= 1.5 * NEAR:
                         found[text, i] = max(found.get((text, i), (0,)), (share, answered, float(cosine[r, i]), at))
+            for text, i, at in anchors.find(codes, starts):
+                if found.get((text, i), (0,))[0] < 1:
+                    found[text, i] = (1.0, 1.0, None, at // STEP * STEP)
             yield pa.RecordBatch.from_pylist(
                 [{"doc_id": docs_[t].as_py(), "item_id": ids[i], "word_at": v[3], "cosine": v[2], "matched": v[0], "answer_matched": v[1]} for (t, i), v in found.items()],
                 pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("word_at", pa.int64()), ("cosine", pa.float64()), ("matched", pa.float64()), ("answer_matched", pa.float64())]),
@@ -226,8 +330,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; ``benchmark`` needs ``item_id`` and ``text``.  Returns a row
     for each document and item it holds: ``doc_id, item_id``, the word at which the best passage starts,
-    its ``cosine`` with the item, and the shares of the item's words and of its answer's words found in
-    order.  Null and empty texts hold nothing; items without text are skipped.  Repeated rows give
+    its ``cosine`` with the item (null if only the search word for word found it), and the shares of the
+    item's words and of its answer's words found in order.  Null and empty texts hold nothing; items without text are skipped.  Repeated rows give
     repeated results.  Leaks in a row with a null ``doc_id`` are reported with that null.
     """
     items = benchmark.select("item_id", "text").where("text RLIKE '[^ \\\\t-\\\\r]'")
