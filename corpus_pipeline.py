@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.llm.decontamination import benchmark_leaks
 from linkrank.llm.mixing import mix_to_targets
 from linkrank.llm.near_dedup import near_duplicates
-from linkrank.llm.queries import TOXIC_FROM, text_kind, vocabulary
+from linkrank.llm.queries import MIX_KEEP, TOXIC_FROM, text_kind, vocabulary
 from linkrank.llm.text import copied_if_small, written
 from linkrank.llm.token_file import read_token_index, write_token_file
 from linkrank.llm.toxicity import score_toxicity, train_toxicity
@@ -38,7 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents towards even shares of sources, languages and kinds of text."""
-    return mix_to_targets(docs, text_kind()).select(docs.columns)
+    return mix_to_targets(docs, text_kind(), keep=MIX_KEEP).select(docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ from linkrank.sources.tables import read_table
 
 TOXIC_FROM = 0.7
 """Score from which a document counts as toxic."""
+MIX_KEEP = 0.65
+"""Share of all tokens that mixing aims to keep.  Fixed, so that a rare kind of document is kept whole and costs the others nothing."""
 
 
 def id_remainder(divisor: int):
@@ -104,4 +106,4 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A sample of documents whose tokens are evened out over sources, languages and kinds of text."""
-    return mix_to_targets(read_table(spark, sf_dir, "documents"), text_kind())
+    return mix_to_targets(read_table(spark, sf_dir, "documents"), text_kind(), keep=MIX_KEEP)
