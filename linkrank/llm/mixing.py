@@ -15,10 +15,19 @@ from pyspark.sql import functions as F
 from linkrank.llm.text import written
 
 
-def tempered_targets(cells: DataFrame, dimension: str, power: float) -> DataFrame:
-    """Target shares that even out a dimension: each value's tokens to a power below 1, then normalised."""
-    totals = cells.groupBy(dimension).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("part"))
-    return totals.crossJoin(F.broadcast(totals.agg(F.sum("part").alias("whole")))).select(dimension, (F.col("part") / F.col("whole")).alias("target"))
+def tempered_cells(cells: DataFrame, power: float, given: dict[str, DataFrame]) -> DataFrame:
+    """Each cell's tokens to a power below 1, which evens them out, as ``part``; scaled to the ``given`` targets, if any."""
+    parts = cells.where("tokens > 0").withColumn("part", F.pow("tokens", F.lit(power)))
+    return rake(parts.withColumn("tokens", F.col("part")), given).withColumn("part", F.col("weight")) if given else parts
+
+
+def default_targets(parts: DataFrame, dimension: str) -> DataFrame:
+    """Target shares of a dimension's values: totals of tempered cells.
+
+    As the targets of all dimensions are totals of the same cells, they can always be met together.
+    """
+    totals = parts.groupBy(dimension).agg(F.sum("part").alias("part"))
+    return totals.crossJoin(F.broadcast(totals.agg(F.sum("part").alias("whole")))).select(dimension, F.try_divide("part", "whole").alias("target"))
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.001, sweeps: int = 50) -> DataFrame:
@@ -68,7 +77,8 @@ def mix_to_targets(
     cells = written(keyed.groupBy("source", "lang", "topic").agg(F.sum(F.coalesce("tokens", F.lit(0))).alias("tokens")), "mix_cells")
     dimensions = ["source", "lang", "topic"]
     given = targets or {}
-    wanted = {d: given[d] if d in given else written(tempered_targets(cells, d, power), "targets") for d in dimensions}
+    parts = tempered_cells(cells, power, given)
+    wanted = {d: given[d] if d in given else written(default_targets(parts, d), "targets") for d in dimensions}
     fitted = rake(cells.where("tokens > 0"), wanted)
     rate = fitted.withColumn("rate", F.col("weight") / F.col("tokens"))
     top = rate.agg(F.max("rate"), F.sum("tokens")).first()
