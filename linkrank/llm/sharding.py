@@ -3,7 +3,8 @@
 Copies of a text are one item with a size in three dimensions, and an item goes to the shard whose
 remaining capacity has the highest dot product with it.  To pack any number of documents, groups of
 small copies are first joined at random into a bounded number of bundles, and only the bundles' sums
-are packed.  A group too large for that is cut into even pieces, each an item of its own.
+are packed.  A larger group is packed as a whole.  Only one too large for its shard to stay even is cut
+into pieces, each an item of its own.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ from linkrank.llm.text import written
 
 BUNDLES_PER_SHARD = 256
 ROW_OVERHEAD = 8
+LARGEST_WHOLE = 0.25
+"""Most of a shard, in any dimension, that a group of copies takes without being cut."""
+MOST_UNEVEN = 0.05
+"""Most by which such a group's parts of a shard may differ between dimensions, as other texts must make up for it."""
 
 
 def pack(items: np.ndarray, bins: int) -> np.ndarray:
@@ -36,8 +41,8 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``.  Returns ``doc_id, size, tokens, text_crc32, shard, slot``:
     ``size`` is the UTF-8 bytes of the text plus 8, ``tokens`` its number of words, and ``slot`` counts
-    from 0 without gaps in each shard.  Copies of a text share a shard unless their group is larger than
-    a bundle, 1/256 of a shard, in any dimension.  Null texts count as empty.  Rows with a null or
+    from 0 without gaps in each shard.  Copies of a text share a shard unless their group takes over a
+    quarter of one in any dimension, or 5% of a shard more in one dimension than in another.  Null texts count as empty.  Rows with a null or
     repeated ``doc_id`` are placed like others.
     """
     text = F.coalesce("text", F.lit(""))
@@ -56,10 +61,12 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     total = rows.agg(*sums).first()
     if not total.rows:
         return rows.select("doc_id", "size", "tokens", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
-    share = F.greatest(*[F.col(c) / F.lit(max(total[c], 1)) for c in ("size", "tokens", "rows")])
+    shares = [F.col(c) / F.lit(max(total[c], 1)) for c in ("size", "tokens", "rows")]
+    share = F.greatest(*shares)
+    whole = (share * shards <= LARGEST_WHOLE) & ((share - F.least(*shares)) * shards <= MOST_UNEVEN)
     pieces = F.ceil(share * bundles)
     # At most three groups for each bundle are this large, one in each dimension.
-    large = rows.groupBy("text_hash").agg(*sums).where((pieces > 1) & (F.col("rows") > 1)).select("text_hash", pieces.alias("pieces"))
+    large = rows.groupBy("text_hash").agg(*sums).where((pieces > 1) & (F.col("rows") > 1)).select("text_hash", F.when(whole, 1).otherwise(pieces).alias("pieces"))
     item = F.when(F.col("pieces").isNull(), F.struct(F.lit(0).cast("long").alias("group"), F.pmod("text_hash", F.lit(bundles)).alias("piece")))
     item = item.otherwise(F.struct(F.col("text_hash").alias("group"), F.pmod(F.xxhash64("doc_id"), "pieces").alias("piece")))
     placed = written(rows.join(F.broadcast(large), "text_hash", "left").withColumn("item", item).drop("pieces", "text_hash"), "shard_items")
