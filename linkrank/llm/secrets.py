@@ -28,7 +28,8 @@ _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-_KNOWN = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})|[^A-Za-z]+|[^0-9]+")
+_KNOWN = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})|[^A-Za-z]+")
+_WORD = re.compile(r"[A-Z]*[a-z]+|[A-Z]+")
 
 
 @lru_cache(maxsize=1)
@@ -48,10 +49,12 @@ def find_secrets(text: str, vocabulary: str) -> list[tuple[int, int, int]]:
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     known = sorted(spans)
     for m in _STRING.finditer(text):
-        # Without digits or without letters it is a word, an identifier or a number.
+        # Without letters it is a number.
         if _KNOWN.fullmatch(m[0]) or any(a < m.end() and m.start() < b for a, _, b in known):
             continue
-        if len(m[0]) < FEWEST_CHARACTERS * len(_encoding(vocabulary).encode_ordinary(m[0])):
+        # Without digits it may be an identifier, whose parts are words; what joins them doesn't count.
+        parts = [m[0]] if re.search("[0-9]", m[0]) else _WORD.findall(m[0])
+        if sum(map(len, parts)) < FEWEST_CHARACTERS * sum(len(_encoding(vocabulary).encode_ordinary(p)) for p in parts):
             spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 
