@@ -1,7 +1,7 @@
 """The corpus operators over a folder of tables, with the settings a production run uses.
 
-Every query takes the session and a folder that holds ``documents`` and, where needed, ``benchmark`` and
-``labels`` as Parquet, and covers all rows and whole texts.  Vocabulary files are looked for in the folder
+Every query takes the session and a folder that holds ``documents`` and, where needed, ``benchmark``, ``labels``
+and ``pages`` as Parquet, and covers all rows and whole texts.  Vocabulary files are looked for in the folder
 that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -16,12 +16,14 @@ from linkrank.llm.decontamination import benchmark_leaks
 from linkrank.llm.language_model import score_texts, train_language_model
 from linkrank.llm.mixing import mix_to_targets
 from linkrank.llm.near_dedup import near_duplicates
+from linkrank.llm.phrases import mine_phrases
 from linkrank.llm.quality import quality_rules
 from linkrank.llm.secrets import scan_secrets
 from linkrank.llm.sharding import shard_documents
 from linkrank.llm.surrogates import replace_entities
 from linkrank.llm.token_file import read_token_index, write_token_file
 from linkrank.llm.toxicity import score_toxicity, train_toxicity
+from linkrank.llm.warc import read_archives, write_archives
 from linkrank.session import work_dir
 from linkrank.sources.tables import read_table
 
@@ -107,3 +109,15 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A sample of documents whose tokens are evened out over sources, languages and kinds of text."""
     return mix_to_targets(read_table(spark, sf_dir, "documents"), text_kind(), keep=MIX_KEEP)
+
+
+def document_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 most tightly bound phrases of two or three words in each language."""
+    return mine_phrases(read_table(spark, sf_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to web archives, equal ones once, and list what the archives hold."""
+    path = work_dir(spark, "web-archives")
+    write_archives(read_table(spark, sf_dir, "pages").withColumn("payload", F.col("html").cast("binary")), path)
+    return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
