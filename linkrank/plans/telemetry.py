@@ -54,8 +54,7 @@ def monitor_text_to_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def convert_monitor_text(lines: DataFrame, out: str) -> DataFrame:
     """Write monitor lines as CSV to ``<out>/samples`` and bad ones to ``<out>/quarantine``; returns the samples."""
-    parsed = M.parse_monitor_text(lines)
-    # The CSV and the result read one materialised parse.
+    parsed = M.parse_monitor_text(lines, keep=True)
     samples = parsed.samples.persist(StorageLevel.MEMORY_AND_DISK)
     M.write_samples_csv(samples, f"{out}/samples")
     parsed.quarantine.write.parquet(f"{out}/quarantine")

@@ -49,7 +49,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"{CHECKPOINT_KEY} is not set; ranking and streaming jobs need a shared folder"
         )
     root = tempfile.mkdtemp(prefix="linkrank-ckpt-")
-    spark.conf.set(CHECKPOINT_KEY, root)
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.ordinals import line_block, ordinal_within
+from linkrank.session import work_dir
 
 # Monitor header names and the typed sample columns they fill, in layout order.
 FIELDS = [
@@ -117,6 +118,13 @@ def header_rows(stripped: DataFrame, separator: str) -> DataFrame:
     )
 
 
+def placed_headers(headers: DataFrame) -> DataFrame:
+    """Add what all lines of a file share: its labels, and ``places``, where each of ``FIELDS`` stands (0: nowhere)."""
+    places = F.array(*[F.coalesce(F.array_position("header", F.lit(name)), F.lit(0)).cast("int") for name, _, _ in FIELDS])
+    labels = F.struct(*log_labels(F.col("file_name")))
+    return headers.select("file_name", "header", places.alias("places"), labels.alias("labels"))
+
+
 def candidate_rows(stripped: DataFrame) -> DataFrame:
     """Later lines that are neither empty nor ``#`` comments: the candidate samples."""
     return stripped.where(
@@ -127,17 +135,19 @@ def candidate_rows(stripped: DataFrame) -> DataFrame:
 def check_candidates(body: DataFrame, separator: str) -> DataFrame:
     """Typed values and the first rejection reason (null when kept) of candidate lines.
 
-    ``body`` holds ``file_name, line_no, line, text, header``; a missing header
-    is null and rejects the line for its width.
+    ``body`` holds ``file_name, line_no, line, text`` and the columns of ``placed_headers``, which
+    are null for a file without a header; that rejects the line for its width.
     """
-    joined = body.select(
-        "*",
-        *log_labels(F.col("file_name")),
+    # The name is only taken apart for lines whose file has no header row.
+    labels = F.when(F.col("labels").isNotNull(), F.col("labels")).otherwise(F.struct(*log_labels(F.col("file_name"))))
+    joined = body.withColumn("labels", labels).select(
+        *[c for c in body.columns if c != "labels"],
+        "labels.*",
         F.transform(F.split(F.col("text"), separator, -1), lambda t: F.trim(t)).alias("fields"),
     )
     values, parsed = [], []
-    for header_name, column, kind in FIELDS:
-        pos = F.array_position(F.col("header"), F.lit(header_name)).cast("int")
+    for i, (_, column, kind) in enumerate(FIELDS):
+        pos = F.get("places", F.lit(i))
         token = F.when(pos > 0, F.get(F.col("fields"), pos - 1))
         value, ok = _typed(token, kind)
         values.append(value.alias(column))
@@ -161,17 +171,23 @@ def number_samples(kept: DataFrame) -> DataFrame:
     return numbered.select(*LABEL_COLUMNS, *SAMPLE_COLUMNS)
 
 
-def parse_monitor_lines(lines: DataFrame, separator: str) -> MonitorParse:
+def parse_monitor_lines(lines: DataFrame, separator: str, keep: bool = False) -> MonitorParse:
     """Parse monitor line rows whose fields are separated by ``separator`` (a regex).
 
-    ``\\s+`` reads the raw aligned text, ``,`` the converted CSV.
+    ``\\s+`` reads the raw aligned text, ``,`` the converted CSV.  With ``keep``, the checked lines
+    are written to the shared work folder, and all results are taken from there: for callers that
+    use more than one of them.
     """
     stripped = stripped_lines(lines)
     headers = header_rows(stripped, separator)
     # One header per file; Spark plans a broadcast when the header table is small
     # and a shuffled join otherwise, with adaptive skew splitting for huge files.
-    body = candidate_rows(stripped).join(headers, "file_name", "left")
+    body = candidate_rows(stripped).join(placed_headers(headers), "file_name", "left")
     checked = check_candidates(body, separator)
+    if keep:
+        path = work_dir(lines.sparkSession, "checked-lines")
+        checked.write.parquet(path)
+        checked = lines.sparkSession.read.schema(checked.schema).parquet(path)
     samples = number_samples(checked.where(F.col("reason").isNull()).drop("reason"))
     quarantine = checked.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "reason"
@@ -200,9 +216,9 @@ def _file_table(lines: DataFrame, headers: DataFrame, checked: DataFrame) -> Dat
     )
 
 
-def parse_monitor_text(lines: DataFrame) -> MonitorParse:
+def parse_monitor_text(lines: DataFrame, keep: bool = False) -> MonitorParse:
     """Raw monitor output: fields separated by runs of white space."""
-    return parse_monitor_lines(lines, r"\s+")
+    return parse_monitor_lines(lines, r"\s+", keep)
 
 
 def parse_monitor_csv(lines: DataFrame) -> MonitorParse:
