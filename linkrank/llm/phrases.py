@@ -24,11 +24,11 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.text import blocks, mixed, written
+from linkrank.llm.text import SMALL_BLOCK_BYTES, blocks, mixed, written
+from linkrank.session import shuffle_partitions
 
 BLANKS, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 WORD = re.compile(rb"[^ \t.,;:!?\n\x0b\x0c\r]+")
-BLOCK_BYTES = 6 << 20
 SIEVE_BITS = 27
 UNKNOWN_LANGUAGE = "und"
 
@@ -36,6 +36,8 @@ BASE = 0x9E3779B97F4A7C15
 UNDO = pow(BASE, -1, 1 << 64)
 MASK = (1 << 64) - 1
 
+PAIR_CODES = {"codes": "<u4", "counts": "<u4"}
+RUN_CODES = {"prints": "<u8", "proofs": "<u4", "counts": "<u4", "keys": "<i8", "starts": "<i4"}
 RUNS = "size int, print bigint, proof bigint, n bigint, key bigint, start int"
 
 
@@ -108,19 +110,43 @@ def _languages(langs: pa.Array) -> np.ndarray:
     return hashes[names.indices.to_numpy()]
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches, most_bytes=BLOCK_BYTES):
+def _dealt(size: int, part: np.ndarray, arrays: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each part, with its stretch of every array as bytes; ``part`` must be sorted."""
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    bounds = np.append(first, len(part))
+    stretches = [pa.BinaryArray.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((bounds * a.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(a))]) for a in arrays.values()]
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(first), size, np.int32)), pa.array(part[first].astype(np.int32)), *stretches], ["size", "part", *arrays])
+
+
+def _schema(codes: dict[str, str]) -> str:
+    return ", ".join(["size int, part int", *(f"{name} binary" for name in codes)])
+
+
+def _gathered(table: pa.Table, codes: dict[str, str]) -> list[np.ndarray]:
+    """The arrays of one part, from all blocks."""
+    return [np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in codes.items()]
+
+
+def _pairs(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    for batch in blocks(batches, most_bytes=SMALL_BLOCK_BYTES):
         runs = Runs(batch.column("text"))
         at, prints, _ = runs.of(2)
-        prints, counts = np.unique(_of_language(prints, _languages(batch.column("lang"))[runs.text[at]]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts)], ["print", "n"])
+        prints = _of_language(prints, _languages(batch.column("lang"))[runs.text[at]])
+        codes, counts = np.unique(prints % np.uint64(parts) << np.uint64(32) | prints >> np.uint64(32), return_counts=True)
+        yield _dealt(2, (codes >> np.uint64(32)).astype(np.int64), {"codes": codes.astype("<u4"), "counts": counts.astype("<u4")})
 
 
-def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
+def _frequent_pairs(texts: DataFrame, least: int, parts: int) -> np.ndarray:
     """A bit map over the first ``SIEVE_BITS`` bits of the fingerprints of word pairs found ``least`` times or more."""
-    counted = texts.select("lang", "text").mapInArrow(_pairs, "print bigint, n bigint").groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    place = counted.select(F.shiftrightunsigned("print", 64 - SIEVE_BITS).alias("place"))
-    cells = place.groupBy(F.shiftright("place", 6).alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 AS int))")).alias("bits")).toArrow()
+
+    def frequent(table: pa.Table) -> pa.Table:
+        codes, counts = _gathered(table, PAIR_CODES)
+        codes, place = np.unique(codes, return_inverse=True)
+        return pa.table({"place": (codes[np.bincount(place, counts) >= least] >> np.uint32(32 - SIEVE_BITS)).astype(np.int64)})
+
+    pairs = texts.select("lang", "text").mapInArrow(lambda batches: _pairs(batches, parts), _schema(PAIR_CODES))
+    cell, bit = F.shiftright("place", 6).alias("cell"), F.expr("shiftleft(1L, cast(place & 63 AS int))")
+    cells = pairs.groupBy("part").applyInArrow(frequent, "place bigint").groupBy(cell).agg(F.bit_or(bit).alias("bits")).toArrow()
     sieve = np.zeros(1 << (SIEVE_BITS - 6), np.int64)
     sieve[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     return sieve.view(np.uint64)
@@ -131,41 +157,67 @@ def _in_sieve(sieve: np.ndarray, prints: np.ndarray) -> np.ndarray:
     return (sieve[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _counted(size: int, prints: np.ndarray, proofs: np.ndarray, at: np.ndarray, runs: Runs, keys: np.ndarray) -> pa.RecordBatch:
-    """One row for each run of a block: its count, and the place with the smallest text key."""
-    order = np.argsort(prints)
-    prints, proofs = prints[order], proofs[order]
-    first = np.flatnonzero(np.concatenate([[True], (prints[1:] != prints[:-1]) | (proofs[1:] != proofs[:-1])])) if len(order) else order
-    place = np.minimum.reduceat(at[order], first) if len(order) else order
-    columns = [np.full(len(first), size, np.int32), prints[first].view(np.int64), proofs[first].view(np.int64), np.diff(first, append=len(order)), keys[runs.text[place]], runs.start[place].astype(np.int32)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in RUNS.split(", ")])
+def _firsts(*sorted_keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of keys begins."""
+    new = np.zeros(len(sorted_keys[0]), bool)
+    new[:1] = True
+    for key in sorted_keys:
+        new[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(new)
 
 
-def _runs(batches: Iterator[pa.RecordBatch], sieve: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches, most_bytes=BLOCK_BYTES):
+def _counted(size: int, prints: np.ndarray, proofs: np.ndarray, at: np.ndarray, runs: Runs, keys: np.ndarray, parts: int) -> pa.RecordBatch:
+    """The different runs of a block: their counts, and for each the place with the smallest text key."""
+    order = np.argsort(prints)
+    prints, proofs = prints[order], proofs[order].astype("<u4")
+    first = _firsts(prints, proofs)
+    counts = np.diff(first, append=len(order))
+    place = np.minimum.reduceat(at[order], first) if len(order) else order
+    part = (prints[first] % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part << 32 | place)  # in text order, keys repeat and pack well
+    first, place = first[order], place[order]
+    arrays = [prints[first], proofs[first], counts[order], keys[runs.text[place]], runs.start[place]]
+    return _dealt(size, part[order], {name: a.astype(kind) for (name, kind), a in zip(RUN_CODES.items(), arrays)})
+
+
+def _frequent_runs(table: pa.Table, least: int) -> pa.Table:
+    """The runs of one size and part that are frequent in all texts together."""
+    size = table.column("size")[0].as_py()
+    prints, proofs, counts, keys, starts = _gathered(table, RUN_CODES)
+    order = np.lexsort((keys, proofs, prints))
+    first = _firsts(prints[order], proofs[order])
+    total = np.add.reduceat(counts[order].astype(np.int64), first)
+    chosen = total >= (least if size else 1)
+    best = order[first[chosen]]
+    columns = [np.full(len(best), size, np.int32), prints[best].view(np.int64), proofs[best].astype(np.int64), total[chosen], keys[best], starts[best]]
+    return pa.table([pa.array(c) for c in columns], [c.split()[0] for c in RUNS.split(", ")])
+
+
+def _runs(batches: Iterator[pa.RecordBatch], sieve: np.ndarray, longest: int, parts: int) -> Iterator[pa.RecordBatch]:
+    for batch in blocks(batches, most_bytes=SMALL_BLOCK_BYTES):
         batch = batch.take(pc.sort_indices(batch.column("key")))
         runs, keys = Runs(batch.column("text")), batch.column("key").to_numpy()
         language = _languages(batch.column("lang"))[runs.text]
         everywhere = np.arange(len(language))
-        yield _counted(0, language, language, everywhere, runs, keys)  # all words of a language
+        yield _counted(0, language, language, everywhere, runs, keys, parts)  # all words of a language
         at, prints, proofs = runs.of(1)
-        yield _counted(1, _of_language(prints, language), proofs, at, runs, keys)
+        yield _counted(1, _of_language(prints, language), proofs, at, runs, keys, parts)
         at, prints, proofs = runs.of(2)
         prints = _of_language(prints, language[at])
         frequent = _in_sieve(sieve, prints)
-        yield _counted(2, prints[frequent], proofs[frequent], at[frequent], runs, keys)
+        yield _counted(2, prints[frequent], proofs[frequent], at[frequent], runs, keys, parts)
         pair = np.zeros(len(language) + 1, bool)
         pair[at[frequent]] = True
         for size in range(3, longest + 1):
             at, prints, proofs = runs.of(size)
             frequent = np.logical_and.reduce([pair[at + i] for i in range(size - 1)])
             at = at[frequent]
-            yield _counted(size, _of_language(prints[frequent], language[at]), proofs[frequent], at, runs, keys)
+            yield _counted(size, _of_language(prints[frequent], language[at]), proofs[frequent], at, runs, keys, parts)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words that each pointer leads to."""
-    for batch in blocks(batches, most_bytes=BLOCK_BYTES):
+    for batch in blocks(batches, most_bytes=SMALL_BLOCK_BYTES):
         found = []
         languages = _languages(batch.column("lang"))
         for row, language in zip(batch.to_pylist(), languages):
@@ -177,7 +229,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     place = word.end()
                 prints, proof = _fingerprints(words)
                 expected = int(language) if not words else int(_of_language(np.array([prints], np.uint64), np.array([language]))[0])
-                if (expected, int(language) if not words else proof) == (run["print"] & MASK, run["proof"] & MASK):
+                if (expected, (proof if words else int(language)) & 0xFFFFFFFF) == (run["print"] & MASK, run["proof"]):
                     found.append((row["lang"], run["size"], b" ".join(words).decode(), run["n"]))
         if found:
             types = [pa.string(), pa.int32(), pa.string(), pa.int64()]
@@ -192,10 +244,11 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> Data
     """
     lang = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang")
     texts = docs.select(F.xxhash64("doc_id", "lang", "text").alias("key"), lang, "text").where("text <> ''")
-    sieve = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, least))
-    runs = texts.mapInArrow(lambda batches: _runs(batches, sieve.value, longest), RUNS)
-    found = runs.groupBy("size", "print", "proof").agg(F.sum("n").alias("n"), F.min_by("start", "key").alias("start"), F.min("key").alias("key"))
-    pointers = found.where((F.col("n") >= least) | (F.col("size") == 0)).groupBy("key").agg(F.collect_list(F.struct("size", "print", "proof", "n", "start")).alias("runs"))
+    parts = shuffle_partitions(docs.sparkSession)
+    sieve = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, least, parts))
+    runs = texts.mapInArrow(lambda batches: _runs(batches, sieve.value, longest, parts), _schema(RUN_CODES))
+    found = runs.groupBy("size", "part").applyInArrow(lambda table: _frequent_runs(table, least), RUNS)
+    pointers = found.groupBy("key").agg(F.collect_list(F.struct("size", "print", "proof", "n", "start")).alias("runs"))
     phrases = texts.join(pointers, "key").select("lang", "text", "runs").mapInArrow(_read, "lang string, size int, phrase string, n bigint")
     return phrases.distinct()  # a text may be there twice
 

@@ -21,6 +21,9 @@ from linkrank.session import work_dir
 BLOCK_BYTES = 12 << 20
 """Most text bytes that one vectorised step holds, unless a single text is longer."""
 
+SMALL_BLOCK_BYTES = 3 << 20
+"""The same for steps that hold many numbers for each word."""
+
 BROADCAST_ROWS = 1_000_000
 """Tables of at most this many narrow rows may be copied to every executor; larger ones are shuffled."""
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from linkrank.llm import phrases
@@ -62,9 +63,9 @@ def test_equal_fingerprints_are_told_apart(spark, rows, monkeypatch):
     texts = spark.createDataFrame(rows, SCHEMA).selectExpr("xxhash64(doc_id, lang, text) AS key", "'en' AS lang", "text").where("text <> ''")
     full_sieve = np.full(1 << (phrases.SIEVE_BITS - 6), ~np.uint64(0))
     counts = Counter()
-    for block in phrases._runs(iter(texts.toArrow().combine_chunks().to_batches()), full_sieve, 3):
-        for row in block.to_pylist():
-            counts[row["size"], row["print"], row["proof"]] += row["n"]
+    for block in phrases._runs(iter(texts.toArrow().combine_chunks().to_batches()), full_sieve, 3, 1):
+        for run in phrases._frequent_runs(pa.Table.from_batches([block]), 1).to_pylist():
+            counts[run["size"], run["print"], run["proof"]] += run["n"]
     for size in (1, 2, 3):
         want = Counter(run for r in rows for run in runs_of(r[1] or "", size))
         assert sorted(n for key, n in counts.items() if key[0] == size) == sorted(want.values())
