@@ -17,6 +17,7 @@ of ``high``, so that one boundary is found by reading a few bytes.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,7 +33,8 @@ from tokenizers import Tokenizer
 
 from linkrank.llm.text import blocks
 
-SEGMENT_TOKENS = 1 << 22
+SEGMENT_TOKENS = 1 << 21
+BLOCK_BYTES = 6 << 20
 SAMPLE = 256
 
 SEGMENT_SCHEMA = (
@@ -92,28 +94,34 @@ class TextEncoder:
 
     Such a vocabulary never joins a character to a space after it, so a text can be cut before its
     spaces without changing its ids.  The exception is a space between other white space (or at the
-    end after it); texts that hold one are encoded whole.  At most ``REMEMBERED`` words are kept, which
-    bounds memory; any others are encoded again in each block.
+    end after it); texts that hold one are encoded whole, and so are texts that hold one of the
+    vocabulary's special tokens, which the library reads as such.  Words are kept up to
+    ``REMEMBERED_BYTES``; any others are encoded again in each block.
     """
 
     _SPACES = r"\s\x0b\x1c-\x1f\x{85}\pZ"
     WHOLE = rf"[{_SPACES}] (?:[{_SPACES}]|\z)"
-    REMEMBERED = 1_500_000
+    REMEMBERED_BYTES = 12 << 20
+    AT_ONCE = 1 << 13
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([self.WHOLE, *special])
         self.words = pa.array([], pa.string())
-        self.ids, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
+        self.ids, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int32)
 
     def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+        ids, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int32)]
+        for start in range(0, len(texts), self.AT_ONCE):  # the library's own results take much room
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[start : start + self.AT_ONCE], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int32, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
+        return np.concatenate(ids), np.concatenate(sizes)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text followed by ``end_id``, and how many each text has."""
-        whole = pc.match_substring_regex(texts, self.WHOLE).to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(texts, self.whole).to_numpy(zero_copy_only=False)
         pieces = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
         counts = pc.list_value_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
         first = np.cumsum(counts) - counts
@@ -130,11 +138,11 @@ class TextEncoder:
         # One table of ids: words after a space, each text's opening piece (or the whole text), the end.
         more, more_sizes = self._encoded(openings)
         ids = np.concatenate([self.ids, new_ids, more, np.array([end_id], np.uint32)])
-        sizes = np.concatenate([self.sizes, new_sizes, more_sizes, [1]])
+        sizes = np.concatenate([self.sizes, new_sizes, more_sizes, [1]]).astype(np.int64)
         order = place[words.indices.to_numpy(zero_copy_only=False)]
         order[first] = len(self.words) + len(new) + np.arange(len(texts))
         order = np.insert(order, first + counts, len(sizes) - 1)
-        if len(self.words) + len(new) <= self.REMEMBERED:
+        if sum(kept.nbytes for kept in (self.words, new, self.ids, new_ids, self.sizes, new_sizes)) <= self.REMEMBERED_BYTES:
             self.words = pa.concat_arrays([self.words, new])
             self.ids, self.sizes = np.concatenate([self.ids, new_ids]), np.concatenate([self.sizes, new_sizes])
         lengths = sizes[order]
@@ -167,7 +175,7 @@ def _segments(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) ->
         types = {"part": pa.int32(), "segment": pa.int32(), "id_bytes": pa.int32(), "low_bits": pa.int32(), "doc_ids": pa.list_(pa.int64())}
         return pa.RecordBatch.from_arrays([pa.array([v], types.get(k)) for k, v in row.items()], list(row))
 
-    for batch in blocks(batches):
+    for batch in blocks(batches, most_bytes=BLOCK_BYTES):
         ids, sizes = encoder.encode(pc.fill_null(batch.column("text"), ""), end_id)
         held.append((batch.column("doc_id").to_pylist(), ids.astype(id_type), sizes))
         if sum(len(h[1]) for h in held) >= SEGMENT_TOKENS:
@@ -190,7 +198,8 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
+        for at in range(batch.num_rows):  # one segment at a time, as each may hold millions of ids
+            row = batch.slice(at, 1).to_pylist()[0]
             ids = np.frombuffer(row["ids"], f"<u{row['id_bytes']}").astype("<u4")
             ends = EliasFano(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"], row["samples"]).values()
             starts = np.concatenate([[0], ends[:-1]])
