@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.text import blocks, copied_if_small, mixed, split_words, written
+from linkrank.llm.text import SMALL_BLOCK_BYTES, blocks, copied_if_small, mixed, split_words, written
 from linkrank.operators.components import connected_components
 
 CHUNKS, WIDTH = 7, 5
@@ -63,7 +63,7 @@ def _nodes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches):
+    for batch in blocks(batches, most_bytes=SMALL_BLOCK_BYTES):
         values, starts = _shingles(batch.column("text"), words)
         sizes = np.diff(starts)
         full = np.flatnonzero(sizes)
@@ -91,7 +91,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches):
+    for batch in blocks(batches, most_bytes=SMALL_BLOCK_BYTES):
         values, starts = _shingles(batch.column("text"), words)
         if len(values):
             begin = np.append(starts[:-1][np.diff(starts) > 0], len(values))
