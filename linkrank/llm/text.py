@@ -58,6 +58,8 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes:
             stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()  # idle workers would keep it from other steps
 
 
 def split_words(texts: pa.Array) -> Words:
