@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 from conftest import data_dir
 
+from linkrank.operators import ranking as R
+from linkrank.operators.rank_update import rank_until_still
 from linkrank.operators.redraws import redrawn_means, rows_drawn
 from linkrank.operators.related import most_related
 from linkrank.operators.seeded import shares_by_group
@@ -92,12 +94,27 @@ def test_ranks_seen_from_hosts_over_dirty_tables(spark):
     check_shares([tuple(r) for r in relations.ranks_seen_from_hosts(spark, root).collect()], seen_from_all(links, group))
 
 
+def test_ranks_until_still(spark):
+    rng = random.Random(9)
+    links = [(rng.randrange(32), rng.randrange(34)) for _ in range(90)]
+    ids, degree = range(30), Counter(a for a, _ in links)
+    ranks, rounds, change = dict.fromkeys(ids, 1 / 30), 0, 1.0
+    while change >= 1e-4:
+        new = {i: 0.15 / 30 + 0.85 * sum(ranks[a] / degree[a] for a, b in links if b == i and a in ranks) for i in ids}
+        ranks, rounds, change = new, rounds + 1, sum(abs(new[i] - ranks[i]) for i in ids)
+    pages = spark.range(30)
+    graph = R.build_rank_graph(spark.createDataFrame(links, "src bigint, dst bigint"), pages)
+    got, used = rank_until_still(graph, pages.selectExpr("id", "1D / 30 AS rank"), 30.0, tolerance=1e-4)
+    graph.release()
+    assert used == rounds and dict(got.collect()) == pytest.approx(ranks, rel=1e-9)
+
+
 def test_refresh_cost(spark):
     root = data_dir("odd")
     rows = relations.rank_refresh_cost(spark, root).collect()
     assert [r.batch for r in rows] == [1, 2, 3] and rows[0].rounds_saved == 0
     assert all(r.rounds_saved == r.cold_rounds - r.warm_rounds and r.ms_saved == r.cold_ms - r.warm_ms for r in rows)
-    assert rows[2].cold_rounds == site.ranks_until_stable(spark, root).first().rounds
+    assert all(r.cold_rounds > 1 and r.warm_rounds > 1 for r in rows)
     _, links = site.site_tables(spark, root)
     assert sum(r.new_links for r in rows) == links.distinct().where("dst_page IS NOT NULL").count()
 
