@@ -79,8 +79,11 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def private_data_replaced(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents with personal data replaced.  ``SURROGATE_KEY`` holds the secret key, if set."""
-    key = os.environ.get("SURROGATE_KEY", "unkeyed").encode()
+    """All documents with personal data replaced, under the secret key in ``SURROGATE_KEY``.
+
+    Without it a key is drawn for this run alone, so later runs give other surrogates.
+    """
+    key = os.environ.get("SURROGATE_KEY", "").encode() or os.urandom(32)
     return replace_entities(read_table(spark, sf_dir, "documents"), key)
 
 

@@ -20,8 +20,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from linkrank.llm.text import blocks
 
 GIVEN_NAMES = {
-    "latin female": ["Alice", "Anna", "Carmen", "Charlotte", "Claire", "Elena", "Emma", "Greta", "Hannah", "Isabel", "Julia", "Laura", "Lucia", "Maria", "Marie", "Sarah", "Sofia", "Susan"],
-    "latin male": ["Antonio", "Carlos", "Daniel", "David", "Felix", "Hans", "James", "Jean", "John", "Jorge", "Karl", "Louis", "Lukas", "Michael", "Paul", "Pierre", "Robert", "Thomas"],
+    "latin female": ["Alice", "Amanda", "Andrea", "Angela", "Anna", "Barbara", "Carmen", "Catherine", "Charlotte", "Christine", "Claire", "Claudia", "Elena", "Elizabeth", "Emily", "Emma", "Eva", "Fatima", "Greta", "Hannah", "Isabel", "Jennifer", "Jessica", "Julia", "Karen", "Katharina", "Laura", "Linda", "Lisa", "Lucia", "Margaret", "Maria", "Marie", "Martina", "Mary", "Monika", "Nancy", "Nicole", "Olivia", "Patricia", "Petra", "Priya", "Sabine", "Sandra", "Sarah", "Sofia", "Sophie", "Susan", "Ursula", "Yuki"],
+    "latin male": ["Ahmed", "Alexander", "Andreas", "Anthony", "Antonio", "Carlos", "Charles", "Christopher", "Daniel", "David", "Felix", "Francisco", "George", "Hans", "Hiroshi", "James", "Jan", "Jean", "John", "Jorge", "Joseph", "Juan", "Karl", "Louis", "Luis", "Lukas", "Manuel", "Mark", "Martin", "Matthew", "Michael", "Miguel", "Mohammed", "Omar", "Pablo", "Paul", "Peter", "Philippe", "Pierre", "Raj", "Richard", "Robert", "Stefan", "Steven", "Thomas", "Wei", "William", "Wolfgang"],
     "accented female": ["Chloé", "Inés", "Mónica", "Renée", "Sofía", "Zoé"],
     "accented male": ["André", "François", "Jörg", "José", "Jürgen", "René"],
     "cyrillic female": ["Анна", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"],
@@ -73,11 +73,23 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
 
 
 def _rewritten(text: str, key: bytes) -> tuple[str, int]:
-    parts, done, spans = [], 0, find_entities(text)
-    for start, end, kind in spans:
-        parts += [text[done:start], surrogate(kind, text[start:end], key)]
+    """The text with surrogates, and how many.  Parts of a person's name that stand alone elsewhere change alike."""
+    spans = [(start, end, kind, surrogate(kind, text[start:end], key)) for start, end, kind in find_entities(text)]
+    alone: dict[str, str] = {}
+    for start, end, kind, new in spans:
+        if kind == "person":
+            for part, other in zip(text[start:end].split(" "), new.split(" ")):
+                alone.setdefault(part, other)
+    names = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(alone, key=len, reverse=True)))})(?!\w)") if alone else None
+    parts, done, count = [], 0, len(spans)
+    for start, end, _, new in [*spans, (len(text), len(text), "", "")]:
+        between = text[done:start]
+        if names:
+            between, more = names.subn(lambda m: alone[m[0]], between)
+            count += more
+        parts += [between, new]
         done = end
-    return "".join([*parts, text[done:]]), len(spans)
+    return "".join(parts), count
 
 
 def _canonical(kind: str, entity: str) -> str:
