@@ -224,13 +224,17 @@ def prune_losses(spark: SparkSession, root: str) -> DataFrame:
 def _page_mass_attributes(pages: DataFrame, links: DataFrame, partitions: int) -> DataFrame:
     """Per declared page: whether it has no links, and the share of its links leaving the pages."""
     ids = _page_ids(pages)
-    declared = ids.select(F.col("id").alias("dst"), F.lit(True).alias("declared"))
+    # Links to one hot page are spread over 16 keys, each of which meets a copy of the page.
+    counted = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
+    counted = counted.withColumn("salt", F.pmod(F.xxhash64("src"), F.lit(16)).cast("int"))
+    copies = F.explode(F.sequence(F.lit(0), F.lit(15))).alias("salt")
+    declared = ids.select(F.col("id").alias("dst"), F.lit(True).alias("declared"), copies)
     per_src = (
-        links.join(declared, "dst", "left")
+        counted.join(declared, ["dst", "salt"], "left")
         .groupBy("src")
         .agg(
-            F.count(F.lit(1)).alias("out_degree"),
-            F.sum(F.when(F.col("declared").isNull(), 1).otherwise(0)).alias("outside"),
+            F.sum("links").alias("out_degree"),
+            F.sum(F.when(F.col("declared").isNull(), F.col("links")).otherwise(0)).alias("outside"),
         )
     )
     return (
