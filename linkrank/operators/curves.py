@@ -1,4 +1,4 @@
-"""Numeric work on one log's series at a time: phases of level values, and distances between stretched curves.
+"""Numeric work on one log's series at a time: phases of level values, distances between stretched curves, clock offsets.
 
 A series is one monitor log's values of one metric, so it fits a task.  Time grows with the square of its length,
 memory with its length.
@@ -54,3 +54,28 @@ def stretched_distance(x: np.ndarray, y: np.ndarray) -> float:
         now[i + 1] = np.abs(x[i] - y[step - i]) + cheapest
         last, before = now, last
     return float(last[n]) / max(n, m)
+
+
+def clock_offset(seconds: np.ndarray, values: np.ndarray, other_seconds: np.ndarray, other_values: np.ndarray, farthest: int, day: int) -> tuple[int, float] | None:
+    """By how many seconds a curve's clock is ahead of another's, and how well they then correlate.
+
+    An offset counts if the curves then share at least 10 seconds and half of the shorter one, and both vary there.
+    The highest correlation wins, on a tie the smallest offset, then the negative one.
+    """
+    if not len(seconds) or not len(other_seconds):
+        return None
+    other = np.full(day, np.nan)
+    other[other_seconds] = other_values
+    tried = []
+    for offset in range(-farthest, farthest + 1):
+        matched = other[(seconds - offset) % day]
+        both = ~np.isnan(matched)
+        x, y = values[both], matched[both]
+        if len(x) < 10 or 2 * len(x) < min(len(seconds), len(other_seconds)) or np.ptp(x) == 0 or np.ptp(y) == 0:
+            continue
+        x, y = x - x.mean(), y - y.mean()
+        correlation = float(x @ y / np.sqrt(x @ x) / np.sqrt(y @ y))
+        if np.isfinite(correlation):
+            tried.append((round(correlation, 12), -abs(offset), -offset, correlation))
+    best = max(tried, default=None)
+    return best and (-best[2], best[3])

@@ -7,13 +7,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.curves import level_phases, stretched_distance
+from linkrank.operators.curves import clock_offset, level_phases, stretched_distance
 from linkrank.operators.ranking import saved
 from linkrank.plans.telemetry import DAY, all_samples, resource_chart_series
 from linkrank.sources.monitor import metric_series
 
 PHASES = "file_name string, metric string, phase_no int, first_idx bigint, last_idx bigint, samples bigint, mean_value double"
 DISTANCES = "file_name string, metric string, run string, node int, baseline_file string, distance double"
+OFFSETS = "file_name string, run string, node int, reference_file string, offset_s int, correlation double"
 
 
 def thinned_chart_series(spark: SparkSession, root: str, parts: int = 250) -> DataFrame:
@@ -63,29 +64,21 @@ def run_shape_distance(spark: SparkSession, root: str) -> DataFrame:
 def node_clock_offsets(spark: SparkSession, root: str, farthest: int = 60) -> DataFrame:
     """How many seconds each worker's clock is ahead of the run's first node, judged by their CPU curves.
 
-    All whole offsets up to ``farthest`` are tried.  One counts if the curves then share at least 10 seconds and half
-    of the shorter one, and both vary there.  The offset with the highest correlation is taken (on a tie the smallest,
-    then the negative one); without any, the result is null.
+    All whole offsets up to ``farthest`` are tried; without any that counts, the result is null.  A curve has at most
+    one value for each second of a day, so two of them are compared at once, however many samples a log has.
     """
+
+    def offset(pair: pd.DataFrame) -> pd.DataFrame:
+        row = pair.iloc[0]
+        found = clock_offset(*[np.asarray(row[c]) for c in ("seconds", "cpu", "reference_seconds", "reference_cpu")], farthest, DAY)
+        return pair[["file_name", "run", "node", "reference_file"]].assign(offset_s=pd.array([found and found[0]], "Int32"), correlation=found and found[1])
+
     samples = all_samples(spark, root).where("role = 'worker' AND cpu_pct IS NOT NULL")
-    curve = saved(samples.groupBy("run", "node", "file_name", F.col("second_of_day").alias("second")).agg(F.avg("cpu_pct").alias("cpu")))
-    files = curve.groupBy("run", "node", "file_name").agg(F.count("*").alias("seconds"))
-    reference = files.groupBy("run").agg(F.min(F.struct("node", "file_name", "seconds")).alias("r"))
-    reference = reference.select("run", F.col("r.file_name").alias("reference_file"), F.col("r.seconds").alias("reference_seconds"))
-    others = saved(files.join(reference, "run").where("file_name <> reference_file"))
-
-    moved = curve.join(reference, (curve.run == reference.run) & (curve.file_name == reference.reference_file)).select(
-        "reference_file", "second", F.col("cpu").alias("reference_cpu"), F.explode(F.sequence(F.lit(-farthest), F.lit(farthest))).alias("offset_s")
-    )
-    moved = moved.withColumn("second", F.pmod(F.col("second") + F.col("offset_s"), F.lit(DAY)))
-    pairs = curve.drop("run", "node").join(others, "file_name").join(moved, ["reference_file", "second"])
-    varies = (F.min("cpu") < F.max("cpu")) & (F.min("reference_cpu") < F.max("reference_cpu"))
-    # Unlike corr(), this gives null where a curve is constant.
-    correlation = F.try_divide(F.covar_pop("cpu", "reference_cpu"), F.stddev_pop("cpu") * F.stddev_pop("reference_cpu"))
-    tried = pairs.groupBy("file_name", "seconds", "reference_seconds", "offset_s").agg(
-        F.count("*").alias("pairs"), F.when(varies, correlation).alias("correlation")
-    )
-    counts = (F.col("pairs") >= 10) & (2 * F.col("pairs") >= F.least("seconds", "reference_seconds")) & F.col("correlation").isNotNull()
-    order = F.struct(F.round("correlation", 12), -F.abs("offset_s"), -F.col("offset_s"))
-    best = tried.where(counts).groupBy("file_name").agg(F.max_by(F.struct("offset_s", "correlation"), order).alias("best"))
-    return others.join(best, "file_name", "left").select("file_name", "run", "node", "reference_file", "best.offset_s", "best.correlation")
+    values = samples.groupBy("run", "node", "file_name", F.col("second_of_day").alias("second")).agg(F.avg("cpu_pct").alias("cpu"))
+    timed = F.when(F.col("second").isNotNull(), F.col("cpu"))
+    curves = saved(values.groupBy("run", "node", "file_name").agg(F.collect_list("second").alias("seconds"), F.collect_list(timed).alias("cpu")))
+    first = curves.groupBy("run").agg(F.min(F.struct("node", "file_name")).alias("r")).select("run", F.col("r.file_name").alias("reference_file"))
+    references = curves.select(F.col("file_name").alias("reference_file"), F.col("seconds").alias("reference_seconds"), F.col("cpu").alias("reference_cpu"))
+    # Stored curves look small but aren't, so they are shuffled and never sent to every task.
+    pairs = curves.join(first, "run").where("file_name <> reference_file").join(references.hint("merge"), "reference_file")
+    return pairs.groupBy("file_name").applyInPandas(offset, OFFSETS)  # each group is one row

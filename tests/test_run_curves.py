@@ -108,3 +108,16 @@ def test_planted_clock_offsets(spark, monkeypatch, ahead):
     assert got.keys() == {"b", "c"} and got["b"].reference_file == "a"
     assert got["b"].offset_s == ahead and got["b"].correlation == pytest.approx(1)
     assert got["c"].offset_s is None and got["c"].correlation is None
+
+
+def test_clock_curves_are_not_sent_to_every_task(spark, monkeypatch):
+    # Made-up curves of two nodes, a day long.
+    samples = spark.range(2 * 86_400).selectExpr(
+        "'r' AS run", "'worker' AS role", "int(id % 2) AS node", "concat('f', id % 2) AS file_name", "int(id div 2) AS second_of_day", "double(hash(id div 2) % 100) AS cpu_pct"
+    )
+    monkeypatch.setattr(curves, "all_samples", lambda spark, root: samples)
+    found = curves.node_clock_offsets(spark, "")
+    assert [(r.file_name, r.offset_s) for r in found.collect()] == [("f1", 0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "reference_cpu" in plan and "explode" not in plan
+    assert all("cpu" not in line for line in plan.splitlines() if "BroadcastExchange" in line)
