@@ -82,7 +82,7 @@ def log_labels(file_name: Column) -> list[Column]:
 
 def strip_text(line: Column) -> Column:
     """Remove surrounding white space, carriage returns and tabs included."""
-    return F.regexp_replace(line, r"^\s+|\s+$", "")
+    return F.trim(line, F.lit(" \t\n\x0b\f\r"))
 
 
 def seconds_of_day(token: Column) -> Column:
@@ -94,17 +94,15 @@ def seconds_of_day(token: Column) -> Column:
     return F.when(ok, h * 3600 + m * 60 + s)
 
 
-def _typed(token: Column, kind: str) -> tuple[Column, Column]:
-    """(value, parsed) for one field token; ``parsed`` is false when a present token is unreadable."""
+def _typed(token: Column, kind: str) -> Column:
+    """The value of one field token; null when it is unreadable."""
     if kind == "time":
-        value = seconds_of_day(token)
-    elif kind == "string":
-        value = token
-    elif kind == "double":
-        value = F.when(token.rlike(DECIMAL), token.try_cast("double"))
-    else:
-        value = F.when(token.rlike(INTEGER), token.try_cast(kind))
-    return value, token.isNull() | value.isNotNull()
+        return seconds_of_day(token)
+    if kind == "string":
+        return token
+    if kind == "double":
+        return F.when(token.rlike(DECIMAL), token.try_cast("double"))
+    return F.when(token.rlike(INTEGER), token.try_cast(kind))
 
 
 def stripped_lines(lines: DataFrame) -> DataFrame:
@@ -145,24 +143,23 @@ def check_candidates(body: DataFrame, separator: str) -> DataFrame:
         "labels.*",
         F.transform(F.split(F.col("text"), separator, -1), lambda t: F.trim(t)).alias("fields"),
     )
-    values, parsed = [], []
-    for i, (_, column, kind) in enumerate(FIELDS):
-        pos = F.get("places", F.lit(i))
-        token = F.when(pos > 0, F.get(F.col("fields"), pos - 1))
-        value, ok = _typed(token, kind)
-        values.append(value.alias(column))
-        parsed.append(ok)
-    all_parsed = parsed[0]
-    for ok in parsed[1:]:
-        all_parsed = all_parsed & ok
-    reason = (
-        F.when(F.col("run").isNull(), F.lit("bad_name"))
-        .when(F.col("header").isNull() | (F.size("fields") != F.size("header")), F.lit("width"))
-        .when(~all_parsed, F.lit("bad_value"))
-    )
-    # Generated columns keep later filters on the reason above this step, so a line is parsed once.
-    checked = F.struct("file_name", "line_no", "line", "run", "role", "node", reason.alias("reason"), *values)
-    return joined.select(F.inline(F.array(checked)))
+    tokens = [F.when(F.get("places", F.lit(i)) > 0, F.get("fields", F.get("places", F.lit(i)) - 1)) for i in range(len(FIELDS))]
+    values = F.struct(*[_typed(token, kind).alias(column) for token, (_, column, kind) in zip(tokens, FIELDS)])
+
+    def with_reason(line: Column) -> Column:
+        unread = F.lit(False)
+        for token, column in zip(tokens, SAMPLE_COLUMNS):
+            unread = unread | (token.isNotNull() & line[column].isNull())
+        reason = (
+            F.when(F.col("run").isNull(), F.lit("bad_name"))
+            .when(F.col("header").isNull() | (F.size("fields") != F.size("header")), F.lit("width"))
+            .when(unread, F.lit("bad_value"))
+        )
+        return F.struct("file_name", "line_no", "line", "run", "role", "node", reason.alias("reason"), *[line[c].alias(c) for c in SAMPLE_COLUMNS])
+
+    # The function's argument holds a line's values, so each is read once and then used for the reason and the result.
+    # Generated columns keep later filters on the reason above this step.
+    return joined.select(F.inline(F.transform(F.array(values), with_reason)))
 
 
 def number_samples(kept: DataFrame) -> DataFrame:

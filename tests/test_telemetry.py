@@ -7,6 +7,7 @@ from conftest import assert_same_rows, data_dir, duck_rows
 
 from linkrank.plans import telemetry as tel
 from linkrank.plans import telemetry_sql as sql
+from linkrank.sources import monitor as M
 
 CASES = {
     "monitor_text_to_csv": (tel.monitor_text_to_csv, sql.MONITOR_TEXT_TO_CSV_SQL, (0, 1)),
@@ -51,3 +52,19 @@ def test_sample_quantiles_within_rank_bounds(spark):
             lo = min(i + 1 for i, x in enumerate(vals) if x == v)
             hi = max(i + 1 for i, x in enumerate(vals) if x == v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_each_monitor_value_is_read_once(spark):
+    # Made-up lines: a sample, an hour that doesn't exist, a word for a number and a missing field.
+    log = ["Time %CPU RSS Command", "23时59分59秒 1.5 7 java", "24时00分00秒 1.5 7 java", " 00时00分01秒\tx 7 java\r", "00时00分02秒 1 7"]
+    lines = spark.createDataFrame([("r_1_log.txt", i, line) for i, line in enumerate(log, 1)], "file_name string, line_no bigint, line string")
+    stripped = M.stripped_lines(lines)
+    body = M.candidate_rows(stripped).join(M.placed_headers(M.header_rows(stripped, r"\s+")), "file_name")
+    checked = M.check_candidates(body, r"\s+")
+    got = checked.orderBy("line_no").select("second_of_day", "cpu_pct", "rss", "reason").collect()
+    assert [tuple(r) for r in got] == [(86399, 1.5, 7, None), (None, 1.5, 7, "bad_value"), (1, None, 7, "bad_value"), (2, 1.0, 7, "width")]
+    step = checked._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() != "Generate":
+        step = step.children().head()
+    parsing = step.expressions().head().sql().replace("\\\\", "\\")
+    assert parsing.count(M.DECIMAL) == sum(kind == "double" for _, _, kind in M.FIELDS)
