@@ -33,3 +33,17 @@ def test_rounds_tell_ranks_and_their_change(spark, mode, hub_degree, hubs, kind)
     graph.release()
     assert {int(i): rank for i, rank in found.collect()} == pytest.approx(ranks, rel=1e-9)
     assert [x for row in seen for x in row] == pytest.approx([x for row in want for x in row], rel=1e-9)
+
+
+def test_parts_follow_links_not_shuffle_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        assert R.part_count(spark, 1000) == cores
+        assert R.part_count(spark, 100 * R.LINKS_PER_PART) == max(cores, 100)
+        graph = R.build_rank_graph(spark.createDataFrame([(1, 2), (2, 1)], "src bigint, dst bigint"))
+        graph.release()
+        assert graph.partitions == cores
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
