@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from linkrank.llm.text import Words, blocks, mixed, split_words
+from linkrank.llm.text import SMALL_BLOCK_BYTES, Words, blocks, mixed, split_words
 
 BUCKET_BITS = 17
 SHORTEST, LONGEST = 3, 6
@@ -152,7 +152,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicit
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+        for batch in blocks(batches, most_bytes=SMALL_BLOCK_BYTES):
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.score(batch.column("text")))], [*batch.schema.names, column])
 
     return docs.mapInArrow(scored, StructType([*docs.schema.fields, StructField(column, DoubleType())]))
