@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from conftest import data_dir
 
 from linkrank.operators import ranking as R
-from linkrank.operators.cores import core_numbers
+from linkrank.operators.cores import _placed, _turn, core_numbers
 from linkrank.operators.rank_update import settled_ranks, update_ranks
 from linkrank.operators.reach import strong_groups
 from linkrank.plans import site_ranking as site
@@ -67,6 +68,18 @@ def test_core_numbers(spark, links):
     assert all(r.core_number <= r.neighbours for r in got)
 
 
+def test_core_numbers_send_only_bounds_that_moved():
+    """A triangle with a tail of one: the tail's neighbour has its bound lowered once, then nothing is sent."""
+    links = [(a, b) for x, y in ((1, 2), (2, 3), (1, 3), (3, 4)) for a, b in ((x, y), (y, x))]
+    part = _placed(pa.table({"part": pa.array([0] * 8, pa.int32()), "a": [a for a, _ in links], "b": [b for _, b in links], "to": pa.array([0] * 8, pa.int32())}))
+    state, sent = _turn(4, pa.int64(), True)(None, part), []
+    while state["moved"][0].as_py():
+        sent.append(sorted(i for ids in state["ids"].drop_null().to_pylist() for i in ids))
+        state = _turn(4, pa.int64(), False)(state, part)
+    assert sent == [[1, 2, 3, 4], [3]]
+    assert len(state) == 1
+
+
 def iterated(links: list[tuple[int, int]], pages: int) -> dict[int, float]:
     degree, ranks = Counter(a for a, _ in links), dict.fromkeys(range(pages), 1 / pages)
     for _ in range(400):
