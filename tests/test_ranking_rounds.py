@@ -47,3 +47,29 @@ def test_parts_follow_links_not_shuffle_partitions(spark):
         assert graph.partitions == cores
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_many_rounds_run_in_few_jobs(spark):
+    links = spark.createDataFrame([(k, k % 7) for k in range(20)], "src bigint, dst bigint")
+    pages = spark.range(20)
+    graph = R.build_rank_graph(links, pages)
+    start, seen = pages.selectExpr("id", "1D / 20 AS rank"), []
+    spark.sparkContext.setJobGroup("many rounds", "")
+    try:
+        R.run_rounds(graph, start, R.RETAIN, 30, 20.0, stop=lambda r, change: seen.append(r))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    graph.release()
+    assert seen == [*range(1, 31)]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("many rounds")) < 20
+
+
+def test_a_stopped_run_returns_the_ranks_of_its_last_round(spark):
+    links = spark.createDataFrame([(k, (3 * k + 1) % 20) for k in range(20)] + [(k, 0) for k in range(9)], "src bigint, dst bigint")
+    pages = spark.range(20)
+    graph = R.build_rank_graph(links, pages)
+    start = pages.selectExpr("id", "1D / 20 AS rank")
+    stopped = R.run_rounds(graph, start, R.RETAIN, 40, 20.0, stop=lambda r, change: r == 13)
+    whole = R.run_rounds(graph, start, R.RETAIN, 13, 20.0)
+    assert dict(stopped.collect()) == pytest.approx(dict(whole.collect()), rel=1e-12)
+    graph.release()
